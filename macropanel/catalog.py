@@ -192,3 +192,7 @@ FACT_TABLE = "macro_indicators"
 SUMMARY_TABLE = "macro_summary"
 CHANGES_TABLE = "yearly_changes"
 QUARANTINE_TABLE = "macro_indicators_quarantine"
+
+QUARANTINE_SCHEMA = T.StructType(
+    list(FACT_SCHEMA.fields) + [T.StructField("failed_checks", T.ArrayType(T.StringType()), True)]
+)

@@ -276,10 +276,9 @@ def series_export(spark: SparkSession, d: str) -> DataFrame:
 
 def records_export(spark: SparkSession, d: str) -> DataFrame:
     """Summary rows as JSON objects, also written as JSON Lines."""
-    records = A.records_export(_fact(spark, d).select(*C.SUMMARY_COLUMNS))
-    path = f"{job_folder(spark, 'records_export', d)}/records"
-    WH.write_json_lines(records.select("record"), path)
-    return records
+    summary = _fact(spark, d).select(*C.SUMMARY_COLUMNS)
+    WH.write_json_lines(summary, f"{job_folder(spark, 'records_export', d)}/records")
+    return A.records_export(summary)
 
 
 def recent_changes_feed(spark: SparkSession, d: str) -> DataFrame:

@@ -102,5 +102,5 @@ def remove_own_output(spark: SparkSession, path: str) -> None:
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write one JSON object per row, nulls written out, replacing ``path``."""
+    """Write one JSON object per row, keyed by column, nulls written out, replacing ``path``."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)

@@ -20,10 +20,11 @@ from pyspark.sql import types as T
 def stream_reader(spark: SparkSession, schema: T.StructType, path: str, max_files_per_trigger: int | None = None):
     """A file stream reader over ``path`` with a declared schema.
 
-    A file stream watches a folder. When ``path`` is a single file, the stream
-    watches its folder and admits only files of that name.
+    A file stream watches a folder, including files that land in subfolders
+    (one per delivery, say). When ``path`` is a single file, the stream watches
+    its folder and admits only files of that name.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm
