@@ -134,10 +134,8 @@ def current_payloads(payloads: DataFrame, catalog: list[tuple[str, str]]) -> Dat
     )
 
 
-def _records(body: Column) -> tuple[Column, Column]:
-    element1 = F.get_json_object(body, "$[1]")
-    element1 = F.when(element1 != "null", element1)
-    return element1, F.from_json(element1, RECORDS_SCHEMA)
+def _is_json_array_text(text: Column) -> Column:
+    return F.coalesce(F.ltrim(text).startswith("["), F.lit(False))
 
 
 def with_status(current: DataFrame) -> DataFrame:
@@ -146,27 +144,50 @@ def with_status(current: DataFrame) -> DataFrame:
     error: not HTTP 200, no body, not a JSON array, more than one page, element 1
     neither null nor a list, or a record with a value whose date is not digits or
     whose value is not a number. empty: under two elements, element 1 null or
-    empty, or every value null. Otherwise ok.
+    empty, or every value null. Otherwise ok. ``_records`` (the records with a
+    value) is null unless the series is ok.
+
+    The body is parsed once into its top-level elements (kept as JSON text) and
+    only element 1 is parsed again, into ``(date, value)`` records. Each parse
+    sits in its own projection and is used several times above it, so the
+    optimizer keeps it evaluated once per row. Callers should aggregate or
+    explode on ``status`` rather than filter on it: a filter would be pushed
+    below these projections and parse the body again.
     """
-    body = F.col("body")
-    length = F.json_array_length(body)
-    pages = F.get_json_object(body, "$[0].pages").try_cast("double")
-    element1, records = _records(body)
-    valued = F.filter(records, lambda r: r["value"].isNotNull())
+    parsed = current.withColumn(
+        "_elements", F.when(_is_json_array_text(F.col("body")), F.from_json("body", "array<string>"))
+    )
+    parts = parsed.withColumns(
+        {
+            "_length": F.size("_elements"),
+            "_pages": F.get_json_object(F.try_element_at("_elements", F.lit(1)), "$.pages").try_cast("double"),
+            "_element1": F.try_element_at("_elements", F.lit(2)),
+        }
+    )
+    parts = parts.withColumn(
+        "_all_records", F.when(_is_json_array_text(F.col("_element1")), F.from_json("_element1", RECORDS_SCHEMA))
+    )
+    valued = parts.withColumn("_valued", F.filter("_all_records", lambda r: r["value"].isNotNull()))
     bad_record = F.exists(
-        valued,
+        "_valued",
         lambda r: ~F.coalesce(r["date"].rlike(r"^[0-9]+$"), F.lit(False)) | r["value"].try_cast("double").isNull(),
     )
+    failed = F.coalesce(F.col("http_status") != 200, F.lit(True)) | F.col("body").isNull() | F.col("_elements").isNull()
     status = (
-        F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)) | body.isNull() | length.isNull(), C.STATUS_ERROR)
-        .when(F.coalesce(pages > 1, F.lit(False)), C.STATUS_ERROR)
-        .when(element1.isNotNull() & F.json_array_length(element1).isNull(), C.STATUS_ERROR)
+        F.when(failed, C.STATUS_ERROR)
+        .when(F.coalesce(F.col("_pages") > 1, F.lit(False)), C.STATUS_ERROR)
+        .when(F.col("_element1").isNotNull() & F.col("_all_records").isNull(), C.STATUS_ERROR)
         .when(F.coalesce(bad_record, F.lit(False)), C.STATUS_ERROR)
-        .when((length < 2) | element1.isNull() | (F.size(valued) == 0), C.STATUS_EMPTY)
+        .when((F.col("_length") < 2) | F.col("_element1").isNull() | (F.size("_valued") == 0), C.STATUS_EMPTY)
         .otherwise(C.STATUS_OK)
     )
-    return current.withColumns({"_records": valued, "status": status}).withColumn(
-        "n_records", F.when(F.col("status") == C.STATUS_OK, F.size("_records")).otherwise(0).cast("long")
+    classified = valued.withColumn("status", status)
+    ok = F.col("status") == C.STATUS_OK
+    return classified.select(
+        *current.columns,
+        F.when(ok, F.col("_valued")).alias("_records"),
+        "status",
+        F.when(ok, F.size("_valued")).otherwise(0).cast("long").alias("n_records"),
     )
 
 
@@ -177,9 +198,15 @@ def source_status(payloads: DataFrame, catalog: list[tuple[str, str]]) -> DataFr
 
 
 def decode_status(status: DataFrame, catalog: list[tuple[str, str]]) -> DataFrame:
-    """Long observations ``(entity, code, indicator, year, value)`` of the ok series."""
-    ok = status.where(F.col("status") == C.STATUS_OK)
-    rows = ok.select("entity", "code", "fetched_at", F.explode("_records").alias("_r"))
+    """Long observations ``(entity, code, indicator, year, value)`` of the ok series.
+
+    ``_records`` is null unless the series is ok, so exploding it needs no filter.
+    ``explode_outer`` and a filter on its output keep the optimizer from inferring
+    a filter on ``_records`` and pushing it below the parse, which would parse
+    every body again.
+    """
+    exploded = status.select("entity", "code", "fetched_at", F.explode_outer("_records").alias("_r"))
+    rows = exploded.where(F.col("_r").isNotNull())
     return rows.select(
         "entity",
         "code",
@@ -219,7 +246,12 @@ def seed_fallback(
     An entity never mixes the two sources; ``from_fallback`` marks the stand-in rows.
     """
     registered = registered_entities(economies)
-    ok_entities = status.where(F.col("status") == C.STATUS_OK).select("entity").distinct()
+    ok_entities = (
+        status.groupBy("entity")
+        .agg(F.max(F.col("status") == C.STATUS_OK).alias("_ok"))
+        .where(F.col("_ok"))
+        .select("entity")
+    )
     served = aligned.join(registered, "entity", "left_semi").withColumn("from_fallback", F.lit(False))
     stand_in = (
         wide_panel.select(*C.WIDE_SCHEMA.fieldNames())

@@ -129,20 +129,27 @@ def late_arrivals(readings: DataFrame, late_days: float = 7.0) -> DataFrame:
     )
 
 
-def reading_coverage(valid: DataFrame, rsd: float = 0.005) -> DataFrame:
+def reading_coverage(valid: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Per indicator: exact distinct readings, approximate distinct entity-years and entities.
 
     Copies are dropped by ``reading_id`` first, so the exact count is a plain
-    count and each indicator keeps one HyperLogLog sketch per partition (a
-    distinct aggregate beside the sketches would build one sketch per reading).
-    ``rsd`` is the sketches' relative standard deviation.
+    count. The approximate counts are HyperLogLog sketches (``hll_sketch_agg``),
+    one compact binary buffer per group and partition, merged across
+    partitions; ``lg_config_k`` 14 gives a relative standard error near 0.8%,
+    and small sets are counted almost exactly.
     """
     once = readings_dedup(valid.select("reading_id", "indicator", "entity", "year"))
     pair = F.concat_ws("|", F.col("entity"), F.col("year").cast("string"))
-    return once.groupBy("indicator").agg(
+    sketches = once.groupBy("indicator").agg(
         F.count(F.lit(1)).alias("n_readings"),
-        F.approx_count_distinct(pair, rsd).alias("approx_pairs"),
-        F.approx_count_distinct("entity", rsd).alias("approx_entities"),
+        F.hll_sketch_agg(pair, lg_config_k).alias("_pairs"),
+        F.hll_sketch_agg("entity", lg_config_k).alias("_entities"),
+    )
+    return sketches.select(
+        "indicator",
+        "n_readings",
+        F.hll_sketch_estimate("_pairs").alias("approx_pairs"),
+        F.hll_sketch_estimate("_entities").alias("approx_entities"),
     )
 
 
