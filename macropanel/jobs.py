@@ -57,6 +57,15 @@ def _valid_readings(spark: SparkSession, d: str) -> DataFrame:
     return R.valid_readings(classified)
 
 
+def _usable_readings(spark: SparkSession, d: str) -> DataFrame:
+    return R.usable_readings(read_table(spark, d, "indicator_readings"), _catalog(spark, d))
+
+
+def _latest(spark: SparkSession, d: str) -> DataFrame:
+    latest = R.latest_readings(_usable_readings(spark, d))
+    return R.registered_only(latest, read_table(spark, d, "economies"))
+
+
 def _status(spark: SparkSession, d: str) -> DataFrame:
     return P.with_status(P.current_payloads(read_table(spark, d, "api_payloads"), _catalog(spark, d)))
 
@@ -309,15 +318,16 @@ def readings_quarantine(spark: SparkSession, d: str) -> DataFrame:
 
 
 def latest_readings(spark: SparkSession, d: str) -> DataFrame:
-    return R.latest_readings(_valid_readings(spark, d))
+    return _latest(spark, d)
 
 
 def revision_summary(spark: SparkSession, d: str) -> DataFrame:
-    return R.revision_summary(_valid_readings(spark, d))
+    summary = R.revision_summary(_usable_readings(spark, d))
+    return R.registered_only(summary, read_table(spark, d, "economies"))
 
 
 def panel_as_of(spark: SparkSession, d: str) -> DataFrame:
-    return R.panel_as_of(_valid_readings(spark, d), DEFAULT_AS_OF)
+    return R.panel_as_of(_usable_readings(spark, d), DEFAULT_AS_OF, read_table(spark, d, "economies"))
 
 
 def late_arrivals(spark: SparkSession, d: str) -> DataFrame:
@@ -329,13 +339,12 @@ def approx_reading_coverage(spark: SparkSession, d: str) -> DataFrame:
 
 
 def source_reconciliation(spark: SparkSession, d: str) -> DataFrame:
-    latest = R.latest_readings(_valid_readings(spark, d))
-    return R.reconcile_sources(read_table(spark, d, "wide_panel"), latest)
+    return R.reconcile_sources(read_table(spark, d, "wide_panel"), _latest(spark, d))
 
 
 def readings_fact_refresh(spark: SparkSession, d: str) -> DataFrame:
     """Fact table from the latest feed values, published only if every check passes."""
-    panel = R.panel_as_of(_valid_readings(spark, d))
+    panel = R.panel_as_of(_usable_readings(spark, d), None, read_table(spark, d, "economies"))
     fact = TR.transform_panel(panel, read_table(spark, d, "debt_lookup"), with_sequence=True)
     return PL.gated_load(spark, fact, job_folder(spark, "readings_fact_refresh", d)).rows
 
@@ -346,8 +355,7 @@ def observation_upsert(spark: SparkSession, d: str) -> DataFrame:
 
     status = _status(spark, d)
     target = TR.analysis_window(P.decode_status(status, _catalog(spark, d)))
-    latest = R.latest_readings(_valid_readings(spark, d))
-    merged = upsert_observations(target, latest)
+    merged = upsert_observations(target, _latest(spark, d))
     folder = job_folder(spark, "observation_upsert", d)
     WH.publish(spark, folder, {"observations": merged})
     return WH.read_current(spark, folder, "observations", merged.schema)

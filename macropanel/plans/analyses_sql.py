@@ -44,7 +44,7 @@ def panel_rows_sql(source: str = "wide_panel") -> str:
     """Window rows of a wide panel, NaN as null, numbered in transform order."""
     return f"""
 SELECT *, row_number() OVER (PARTITION BY entity ORDER BY year ASC, {_TIE}) AS row_seq
-FROM (SELECT entity, year, {", ".join(_nan(c) for c in _IND)} FROM {source}
+FROM (SELECT entity, year, {", ".join(_nan(c) for c in _IND)} FROM {source} src
       WHERE year BETWEEN {C.WINDOW_START} AND {C.WINDOW_END}) w
 """
 

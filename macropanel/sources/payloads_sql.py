@@ -53,7 +53,7 @@ FROM ({STATUS_SQL})
 """
 
 DECODE_PAYLOADS_SQL = f"""
-SELECT r.entity, r.code, c.indicator, CAST(r.date AS INTEGER) AS year, CAST(r.value AS DOUBLE) AS value
+SELECT r.entity, r.code, c.indicator, TRY_CAST(r.date AS INTEGER) AS year, TRY_CAST(r.value AS DOUBLE) AS value
 FROM ({RECORDS_SQL}) r
 JOIN ({STATUS_SQL}) s ON r.entity = s.entity AND r.code = s.code AND s.status = 'ok'
 JOIN indicator_catalog c ON r.code = c.code

@@ -56,6 +56,30 @@ def valid_readings(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull())
 
 
+def usable_readings(
+    readings: DataFrame,
+    catalog: list[tuple[str, str]],
+    start: int = C.WINDOW_START,
+    end: int = C.WINDOW_END,
+) -> DataFrame:
+    """Readings passing the row-level rules (known code, value present, year in window), with ``indicator``.
+
+    The entity rule is left to :func:`registered_only`, applied after a keyed
+    aggregate so that the join sees one row per key instead of every reading.
+    """
+    indicator = code_to_indicator(catalog)[normalise_code("code")]
+    has_value = F.col("value").isNotNull() & ~F.isnan("value")
+    return (
+        readings.withColumn("indicator", indicator)
+        .where(F.col("indicator").isNotNull() & has_value & F.col("year").between(start, end))
+    )
+
+
+def registered_only(df: DataFrame, economies: DataFrame) -> DataFrame:
+    """Rows whose entity is a registry entity code (exact match)."""
+    return df.join(registered_entities(economies), "entity", "left_semi")
+
+
 def readings_quarantine(classified: DataFrame) -> DataFrame:
     """One row per distinct invalid ``reading_id`` with the first reason it fails."""
     bad = classified.where(F.col("reason").isNotNull())
@@ -111,10 +135,16 @@ def pivot_indicators(long: DataFrame, value: str = "value") -> DataFrame:
     return long.groupBy("entity", "year").agg(*aggs)
 
 
-def panel_as_of(valid: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The wide panel as known at ``as_of``: per key the latest vintage published by then."""
+def panel_as_of(valid: DataFrame, as_of: datetime | None = None, economies: DataFrame | None = None) -> DataFrame:
+    """The wide panel as known at ``as_of``: per key the latest vintage published by then.
+
+    With ``economies``, keys of unregistered entities are dropped after the
+    per-key aggregate (for input from :func:`usable_readings`).
+    """
     known = valid if as_of is None else valid.where(F.col("vintage") <= F.lit(as_of))
     latest = known.groupBy("entity", "indicator", "year").agg(F.max(_latest_struct()).alias("_best"))
+    if economies is not None:
+        latest = registered_only(latest, economies)
     return pivot_indicators(latest.select("entity", "indicator", "year", F.col("_best.value").alias("value")))
 
 

@@ -5,6 +5,7 @@ from oracle import compare
 
 from macropanel import jobs
 from macropanel.plans import analyses_sql as S
+from macropanel.plans import pipeline_sql as PLS
 from macropanel.sources import payloads_sql as PS
 from macropanel.sources import readings_sql as RS
 from macropanel.streaming import payloads as SP
@@ -70,6 +71,10 @@ CASES = [
     (jobs.seed_fallback, PS.SEED_FALLBACK_SQL),
     (jobs.indicator_coverage, PS.INDICATOR_COVERAGE_SQL),
     (jobs.fetch_failure_summary, PS.FETCH_FAILURE_SUMMARY_SQL),
+    (jobs.readings_fact_refresh, PLS.READINGS_FACT_REFRESH_SQL),
+    (jobs.full_refresh_run, PLS.FULL_REFRESH_RUN_SQL),
+    (jobs.stage_counts, PLS.STAGE_COUNTS_SQL),
+    (jobs.observation_upsert, PLS.OBSERVATION_UPSERT_SQL),
 ]
 
 
