@@ -211,6 +211,11 @@ def debt_distress_outlook(spark: SparkSession, d: str) -> DataFrame:
     return O.debt_distress_outlook(_fact(spark, d, True))
 
 
+def inflation_forecast_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Held-out error of the inflation forecast on each entity's last year, beside carrying the last value."""
+    return O.forecast_errors(_fact(spark, d, True))
+
+
 # Quality checks.
 
 
