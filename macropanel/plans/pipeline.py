@@ -79,7 +79,7 @@ def gated_load(spark: SparkSession, fact: DataFrame, warehouse: str, run_id: str
     rows = staged.select(*C.FACT_COLUMNS)
     if ok:
         WH.publish(spark, warehouse, derived_tables(staged), run_id)
-        rows = WH.read_current(spark, warehouse, C.FACT_TABLE, C.FACT_SCHEMA)
+        rows = spark.read.schema(C.FACT_SCHEMA).parquet(WH.table_version_path(warehouse, C.FACT_TABLE, run_id))
         WH.remove_own_output(spark, f"{warehouse}/{STAGING}/run_id={run_id}")
     return LoadResult(ok, ok, n, rows, report, run_id)
 
@@ -185,13 +185,17 @@ def stage_counts(
 
 @dataclass
 class RefreshResult:
-    """Everything a refresh produces: rows, verdict, report, per-series status and stage counts."""
+    """Everything a refresh produces: the load, the per-series status and the stage counts."""
 
     load: LoadResult
     status: DataFrame
     stages: DataFrame
 
 
+SERIES_STATUS_TABLE = "series_status"
+STAGE_COUNTS_TABLE = "stage_counts"
+
+
 def full_refresh(
     spark: SparkSession,
     payloads: DataFrame,
@@ -203,14 +207,24 @@ def full_refresh(
     source_label: str = C.DEFAULT_SOURCE_LABEL,
     run_time: datetime = C.DEFAULT_RUN_TIME,
 ) -> RefreshResult:
-    """Decode landed payloads, align, fall back, transform, check and publish if every check passes."""
+    """Decode landed payloads, align, fall back, transform, check and publish if every check passes.
+
+    The per-series status (with the parsed records) is published first and read
+    back, so decoding, the fallback decision and the stage counts all reuse one
+    parse of the bodies. The stage counts are published as well; the three
+    warehouse tables only when every check passes.
+    """
     from macropanel.sources import payloads as P
 
-    status = P.with_status(P.current_payloads(payloads, catalog_entries)).persist()
+    run_id = WH.new_run_id()
+    parsed = P.with_status(P.current_payloads(payloads, catalog_entries))
+    WH.publish(spark, warehouse, {SERIES_STATUS_TABLE: parsed}, run_id)
+    status = WH.read_version(spark, warehouse, SERIES_STATUS_TABLE, run_id)
     aligned = P.align_indicators(P.decode_status(status, catalog_entries))
     panel = P.seed_fallback(aligned, status, wide_panel, economies)
     fact = transform_panel(panel, debt_lookup, source_label, run_time, with_sequence=True)
-    load = gated_load(spark, fact, warehouse)
+    load = gated_load(spark, fact, warehouse, run_id)
     status_table = status.select("entity", "code", "status", "n_records", "http_status", "fetched_at")
-    stages = stage_counts(panel, load.rows, status_table)
+    WH.publish(spark, warehouse, {STAGE_COUNTS_TABLE: stage_counts(panel, load.rows, status_table)}, run_id)
+    stages = WH.read_version(spark, warehouse, STAGE_COUNTS_TABLE, run_id)
     return RefreshResult(load, status_table, stages)

@@ -40,7 +40,7 @@ def table_version_path(warehouse: str, table: str, run_id: str) -> str:
 
 
 def _commit_path(warehouse: str, run_id: str) -> str:
-    return f"{warehouse}/{COMMITS}/commit-{run_id}"
+    return f"{warehouse}/{COMMITS}/commit-{run_id}-{uuid.uuid4().hex[:8]}"
 
 
 def write_version(df: DataFrame, warehouse: str, table: str, run_id: str) -> str:
@@ -63,7 +63,10 @@ def publish(
     tables: dict[str, DataFrame],
     run_id: str | None = None,
 ) -> str:
-    """Write every table of ``tables`` as one run and commit them together. Returns the run id."""
+    """Write every table of ``tables`` as one run and commit them together. Returns the run id.
+
+    A run may publish more than once (each commit names its own tables).
+    """
     run_id = run_id or new_run_id()
     for table, df in tables.items():
         write_version(df, warehouse, table, run_id)
@@ -71,6 +74,11 @@ def publish(
     return run_id
 
 
+def read_version(spark: SparkSession, warehouse: str, table: str, run_id: str) -> DataFrame:
+    """One written version of a table, committed or not."""
+    return spark.read.parquet(table_version_path(warehouse, table, run_id))
+
+
 def current_run(spark: SparkSession, warehouse: str, table: str) -> str | None:
     """Run id of the current version of ``table``, or None when it was never committed."""
     try:
