@@ -31,6 +31,7 @@ from macropanel.sources.tables import read_table
 
 DEFAULT_BASE_URL = "https://stats.example.invalid/v2/area"
 DEFAULT_AS_OF = datetime(2023, 1, 1, tzinfo=timezone.utc)
+DEFAULT_LATER = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
 def _fact(spark: SparkSession, d: str, sequence: bool = False) -> DataFrame:
@@ -203,6 +204,10 @@ def regional_decade_averages(spark: SparkSession, d: str) -> DataFrame:
     return A.regional_decade_averages(_fact(spark, d), _registry(spark, d))
 
 
+def inflation_fx_correlation(spark: SparkSession, d: str) -> DataFrame:
+    return A.inflation_fx_correlation(_fact(spark, d))
+
+
 def inflation_forecast(spark: SparkSession, d: str) -> DataFrame:
     return O.inflation_forecast(_fact(spark, d, True))
 
@@ -335,6 +340,12 @@ def panel_as_of(spark: SparkSession, d: str) -> DataFrame:
     return R.panel_as_of(_usable_readings(spark, d), DEFAULT_AS_OF, read_table(spark, d, "economies"))
 
 
+def panel_vintage_diff(spark: SparkSession, d: str) -> DataFrame:
+    """Feed values added or revised between two as-of moments (registered entities only)."""
+    diff = R.vintage_diff(_usable_readings(spark, d), DEFAULT_AS_OF, DEFAULT_LATER)
+    return R.registered_only(diff, read_table(spark, d, "economies"))
+
+
 def late_arrivals(spark: SparkSession, d: str) -> DataFrame:
     return R.late_arrivals(read_table(spark, d, "indicator_readings"))
 

@@ -15,7 +15,7 @@ unit of work even for a very large panel.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -151,9 +151,13 @@ def lineage_columns(source_label: str, run_time: datetime) -> dict[str, Column]:
 
 
 def lineage_stamp(df: DataFrame, source_label: str, run_time: datetime) -> DataFrame:
-    """Stamp rows with the run's source label and load time, plus the time as UTC text."""
-    stamped = df.withColumns(lineage_columns(source_label, run_time))
-    return stamped.withColumn("loaded_text", F.date_format("loaded_at", "yyyy-MM-dd HH:mm:ss"))
+    """Stamp rows with the run's source label and load time, plus the time as UTC text.
+
+    The text is formatted once from the parameter, so it is UTC whatever the
+    session time zone.
+    """
+    text = run_time.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    return df.withColumns(lineage_columns(source_label, run_time)).withColumn("loaded_text", F.lit(text))
 
 
 def transform_panel(

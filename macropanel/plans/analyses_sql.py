@@ -396,3 +396,10 @@ RECORDS_EXPORT_SQL = _with_fact(
     + ", ".join(f"'{c}': {c}" for c in C.SUMMARY_COLUMNS)
     + "}) AS record FROM fact"
 )
+
+INFLATION_FX_CORRELATION_SQL = _with_fact("""
+SELECT entity, count(*) AS n_pairs,
+       CASE WHEN count(*) >= 3 AND NOT isnan(corr(inflation_pct, fx_yoy_change_pct))
+            THEN corr(inflation_pct, fx_yoy_change_pct) END AS correlation
+FROM fact WHERE inflation_pct IS NOT NULL AND fx_yoy_change_pct IS NOT NULL GROUP BY entity
+""")

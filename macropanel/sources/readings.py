@@ -148,6 +148,31 @@ def panel_as_of(valid: DataFrame, as_of: datetime | None = None, economies: Data
     return pivot_indicators(latest.select("entity", "indicator", "year", F.col("_best.value").alias("value")))
 
 
+def vintage_diff(usable: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
+    """Values known at ``later`` that were absent or different at ``earlier``, per key.
+
+    One keyed aggregate: the latest reading published by each moment is a
+    conditional ``max`` over the same struct. ``change`` is 'added' or 'revised'.
+    """
+    def known_by(moment: datetime) -> Column:
+        return F.max(F.when(F.col("vintage") <= F.lit(moment), _latest_struct()))
+
+    both = usable.groupBy("entity", "indicator", "year").agg(
+        known_by(earlier).alias("_before"), known_by(later).alias("_after")
+    )
+    before, after = F.col("_before.value"), F.col("_after.value")
+    change = F.when(F.col("_before").isNull(), "added").when(before != after, "revised")
+    return both.where(F.col("_after").isNotNull()).select(
+        "entity",
+        "indicator",
+        "year",
+        before.alias("value_before"),
+        after.alias("value_after"),
+        F.col("_after.vintage").alias("vintage_after"),
+        change.alias("change"),
+    ).where(F.col("change").isNotNull())
+
+
 def late_arrivals(readings: DataFrame, late_days: float = 7.0) -> DataFrame:
     """Per source: readings (once per id), those later than ``late_days``, and the worst delay in days."""
     lateness = F.unix_micros("received_at") - F.unix_micros("vintage")

@@ -86,3 +86,19 @@ SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, source, count(*) AS
   sum(CASE WHEN value IS NOT NULL AND NOT isnan(value) THEN 1 ELSE 0 END)::BIGINT AS n_with_value
 FROM (SELECT DISTINCT reading_id, source, received_at, value FROM indicator_readings) GROUP BY day, source
 """
+
+
+def vintage_diff_sql(earlier: str = "2023-01-01 00:00:00+00", later: str = "2025-01-01 00:00:00+00") -> str:
+    def latest_by(moment: str) -> str:
+        return latest_sql(f"(SELECT * FROM {_VALID} WHERE vintage <= TIMESTAMPTZ '{moment}')")
+
+    return f"""
+SELECT a.entity, a.indicator, a.year, b.value AS value_before, a.value AS value_after, a.vintage AS vintage_after,
+       CASE WHEN b.entity IS NULL THEN 'added' ELSE 'revised' END AS change
+FROM ({latest_by(later)}) a
+LEFT JOIN ({latest_by(earlier)}) b ON a.entity = b.entity AND a.indicator = b.indicator AND a.year = b.year
+WHERE b.entity IS NULL OR b.value <> a.value
+"""
+
+
+PANEL_VINTAGE_DIFF_SQL = vintage_diff_sql()

@@ -43,6 +43,11 @@ DAILY_SCHEMA = T.StructType(
 DAILY_KEYS = ["day", "source"]
 
 
+def utc_day(ts) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / R.DAY_MICROS).cast("int"))
+
+
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The readings feed at ``path`` as a stream with the declared schema."""
     return stream_reader(spark, C.READINGS_SCHEMA, path, max_files_per_trigger)
@@ -113,7 +118,7 @@ def start_daily_counts(
     counts = (
         once.groupBy(F.window("received_at", "1 day").alias("w"), "source")
         .agg(F.count(F.lit(1)).alias("n_readings"), F.count_if(has_value).alias("n_with_value"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "source", "n_readings", "n_with_value")
+        .select(utc_day(F.col("w.start")).alias("day"), "source", "n_readings", "n_with_value")
     )
     return _trigger(
         counts.writeStream.outputMode("update")

@@ -75,6 +75,8 @@ CASES = [
     (jobs.full_refresh_run, PLS.FULL_REFRESH_RUN_SQL),
     (jobs.stage_counts, PLS.STAGE_COUNTS_SQL),
     (jobs.observation_upsert, PLS.OBSERVATION_UPSERT_SQL),
+    (jobs.inflation_fx_correlation, S.INFLATION_FX_CORRELATION_SQL),
+    (jobs.panel_vintage_diff, RS.PANEL_VINTAGE_DIFF_SQL),
 ]
 
 

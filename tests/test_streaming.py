@@ -3,6 +3,8 @@
 import tempfile
 from datetime import datetime, timedelta, timezone
 
+from pyspark.sql import functions as F
+
 from macropanel import catalog as C
 from macropanel.sources import payloads as P
 from macropanel.sources import readings as R
@@ -122,3 +124,16 @@ def test_payload_stream_replaces_series_on_refetch(spark):
     streamed = sorted(tuple(r) for r in SP.current_observations(spark, out, CATALOG).collect())
     batch = sorted(tuple(r) for r in P.decode_payloads(_payload_rows(spark, first + second), CATALOG).collect())
     assert streamed == batch == [("A", "CPI.CODE", C.INFLATION, 2002, 9.0)]
+
+
+def test_utc_labels_do_not_depend_on_session_time_zone(spark):
+    from macropanel.operators.transform import lineage_stamp
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(datetime(2024, 3, 1, 2, 30, tzinfo=timezone.utc),)], "ts timestamp")
+        assert str(df.select(SR.utc_day(F.col("ts"))).first()[0]) == "2024-03-01"
+        stamped = lineage_stamp(df, "x", datetime(2024, 3, 1, 2, 30, 5, 999, tzinfo=timezone.utc)).first()
+        assert stamped["loaded_text"] == "2024-03-01 02:30:05"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
