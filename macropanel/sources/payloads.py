@@ -229,8 +229,12 @@ def align_indicators(decoded: DataFrame) -> DataFrame:
     A series listing a year k times contributes k values, so the year gets the
     product of those counts over the series, as an outer join would produce.
     Values are gathered per ``(entity, year)`` and expanded with ``explode_outer``.
+
+    Observations are hash-partitioned on ``entity`` first: the ``(entity, year)``
+    aggregate then needs no exchange of its own, and the partitioning carries
+    through the fallback union into the transform's per-entity windows.
     """
-    lists = decoded.groupBy("entity", "year").agg(
+    lists = decoded.repartition("entity").groupBy("entity", "year").agg(
         *[F.collect_list(F.when(F.col("indicator") == name, F.col("value"))).alias(name) for name in C.INDICATORS]
     )
     for name in C.INDICATORS:

@@ -62,3 +62,24 @@ def test_yearly_ranking_limits_before_exchange(spark):
     panel, lookup = _panel(spark)
     plan = plan_text(A.yearly_inflation_ranking(TR.transform_panel(panel, empty_lookup(spark))))
     assert "WindowGroupLimit" in plan
+
+
+def test_refresh_windows_reuse_the_alignment_partitioning(spark, sf001):
+    from macropanel.sources import payloads as P
+    from macropanel.sources.registry import catalog_entries
+    from macropanel.sources.tables import read_table
+
+    catalog = catalog_entries(read_table(spark, sf001, "indicator_catalog"))
+    status = P.with_status(P.current_payloads(read_table(spark, sf001, "api_payloads"), catalog))
+    panel = P.seed_fallback(
+        P.align_indicators(P.decode_status(status, catalog)), status,
+        read_table(spark, sf001, "wide_panel"), read_table(spark, sf001, "economies"),
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(TR.transform_panel(panel, read_table(spark, sf001, "debt_lookup"))).splitlines()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    window = next(i for i, line in enumerate(plan) if "Window [" in line)
+    union = next(i for i, line in enumerate(plan) if "Union" in line and i > window)
+    assert not any("Exchange" in line for line in plan[window:union])
