@@ -248,6 +248,9 @@ def seed_fallback(
     """Aligned rows for entities with an ok series; wide_panel rows for registered entities without.
 
     An entity never mixes the two sources; ``from_fallback`` marks the stand-in rows.
+    Both sides are hash-partitioned on ``entity`` (the aligned rows by
+    :func:`align_indicators`), so the union keeps that partitioning for the
+    per-entity windows that follow, whether or not the registry is broadcast.
     """
     registered = registered_entities(economies)
     ok_entities = (
@@ -259,6 +262,7 @@ def seed_fallback(
     served = aligned.join(registered, "entity", "left_semi").withColumn("from_fallback", F.lit(False))
     stand_in = (
         wide_panel.select(*C.WIDE_SCHEMA.fieldNames())
+        .repartition("entity")
         .join(registered, "entity", "left_semi")
         .join(ok_entities, "entity", "left_anti")
         .withColumn("from_fallback", F.lit(True))
