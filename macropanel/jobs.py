@@ -141,78 +141,97 @@ def debt_alert_tier(spark: SparkSession, d: str) -> DataFrame:
 
 
 def macro_summary_report(spark: SparkSession, d: str) -> DataFrame:
+    """Headline measures, FX rate to two decimals and both labels per fact row, newest year first."""
     return A.macro_summary_report(_fact(spark, d))
 
 
 def decade_averages(spark: SparkSession, d: str) -> DataFrame:
+    """Exact average inflation, growth, FX rate and debt per entity and decade."""
     return A.decade_averages(_fact(spark, d))
 
 
 def high_inflation(spark: SparkSession, d: str) -> DataFrame:
+    """Entity-years with inflation above 20 percent, highest first."""
     return A.high_inflation(_fact(spark, d))
 
 
 def recent_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Newest ten years of absolute changes in inflation, growth and FX rate per entity."""
     return A.recent_changes(A.yearly_changes(_fact(spark, d, True)))
 
 
 def debt_breakdown(spark: SparkSession, d: str) -> DataFrame:
+    """Years, average growth and average inflation per entity and debt sustainability class."""
     return A.debt_breakdown(_fact(spark, d))
 
 
 def fx_regime(spark: SparkSession, d: str) -> DataFrame:
+    """Each year's FX change classified into a depreciation regime, beside inflation."""
     return A.fx_regimes(_fact(spark, d))
 
 
 def best_worst(spark: SparkSession, d: str) -> DataFrame:
+    """Five highest- and five lowest-growth fact rows per entity, tagged."""
     return A.best_worst(_fact(spark, d, True))
 
 
 def credit_depth(spark: SparkSession, d: str) -> DataFrame:
+    """Private credit per fact row with its change from the previous row and its depth class."""
     return A.credit_depth(_fact(spark, d, True))
 
 
 def pooled_best_worst(spark: SparkSession, d: str) -> DataFrame:
+    """Five highest- and five lowest-growth entity-years over all entities."""
     return A.pooled_best_worst(_fact(spark, d))
 
 
 def inflation_episodes(spark: SparkSession, d: str) -> DataFrame:
+    """Runs of consecutive high-inflation years per entity, with start, end, length and peak."""
     return A.inflation_episodes(_fact(spark, d))
 
 
 def yearly_inflation_ranking(spark: SparkSession, d: str) -> DataFrame:
+    """Per year, the ten entities with the highest inflation."""
     return A.yearly_inflation_ranking(_fact(spark, d))
 
 
 def growth_trend_slope(spark: SparkSession, d: str) -> DataFrame:
+    """Least-squares trend of GDP growth over the years per entity."""
     return A.growth_trend_slope(_fact(spark, d))
 
 
 def indicator_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate median and 90th percentile of each indicator per decade."""
     return A.indicator_quantiles(_fact(spark, d))
 
 
 def band_transition_counts(spark: SparkSession, d: str) -> DataFrame:
+    """How often the inflation band moves between consecutive fact rows, pooled."""
     return A.band_transitions(_fact(spark, d, True))
 
 
 def entity_scorecard(spark: SparkSession, d: str) -> DataFrame:
+    """Latest-year scorecard per entity with name, region and every band and tier."""
     return A.entity_scorecard(_fact(spark, d, True), _registry(spark, d))
 
 
 def regional_decade_averages(spark: SparkSession, d: str) -> DataFrame:
+    """Decade averages of inflation, growth and debt per region."""
     return A.regional_decade_averages(_fact(spark, d), _registry(spark, d))
 
 
 def inflation_fx_correlation(spark: SparkSession, d: str) -> DataFrame:
+    """Per entity, correlation of inflation with the year-on-year FX change."""
     return A.inflation_fx_correlation(_fact(spark, d))
 
 
 def inflation_forecast(spark: SparkSession, d: str) -> DataFrame:
+    """Next-year inflation per entity from an AR(1) fit on its own history."""
     return O.inflation_forecast(_fact(spark, d, True))
 
 
 def debt_distress_outlook(spark: SparkSession, d: str) -> DataFrame:
+    """Chance of each entity's debt being in the distress class next year."""
     return O.debt_distress_outlook(_fact(spark, d, True))
 
 
@@ -229,6 +248,7 @@ def _check(spark: SparkSession, d: str, name: str) -> DataFrame:
 
 
 def check_unique_key(spark: SparkSession, d: str) -> DataFrame:
+    """Per entity, rows whose year repeats (rows minus distinct years)."""
     return _check(spark, d, "unique_key")
 
 
@@ -238,22 +258,27 @@ def check_year_range(spark: SparkSession, d: str) -> DataFrame:
 
 
 def check_inflation_floor(spark: SparkSession, d: str) -> DataFrame:
+    """Per entity, rows whose inflation is not above -5 percent (null offends)."""
     return _check(spark, d, "inflation_floor")
 
 
 def check_growth_range(spark: SparkSession, d: str) -> DataFrame:
+    """Per entity, rows whose growth is outside -20 to 30 percent (null offends)."""
     return _check(spark, d, "growth_range")
 
 
 def check_fx_positive(spark: SparkSession, d: str) -> DataFrame:
+    """Per entity, rows whose rounded FX rate is not positive (null offends)."""
     return _check(spark, d, "fx_positive")
 
 
 def check_not_all_null(spark: SparkSession, d: str) -> DataFrame:
+    """Per entity, rows with both inflation and growth missing."""
     return _check(spark, d, "not_all_null")
 
 
 def quality_report(spark: SparkSession, d: str) -> DataFrame:
+    """The six checks over all fact rows, each with its violations, and the overall verdict."""
     return Q.quality_report(_fact(spark, d))
 
 
@@ -267,18 +292,22 @@ def gated_load(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quarantine_load(spark: SparkSession, d: str) -> DataFrame:
+    """Load passing entities and hold back failing ones with the names of their failed checks."""
     return PL.quarantine_load(spark, _fact(spark, d, True), job_folder(spark, "quarantine_load", d))
 
 
 def load_fact(spark: SparkSession, d: str) -> DataFrame:
+    """Replace the fact table as a whole; returns the rows written."""
     return PL.load_fact(spark, _fact(spark, d), job_folder(spark, "load_fact", d))
 
 
 def macro_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Replace the stored summary projection of the fact table; returns the rows written."""
     return PL.write_summary(spark, _fact(spark, d), job_folder(spark, "macro_summary", d))
 
 
 def yearly_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Replace the stored year-on-year changes table; returns the rows written."""
     return PL.write_changes(spark, _fact(spark, d, True), job_folder(spark, "yearly_changes", d))
 
 
@@ -290,6 +319,7 @@ def warehouse_scan(spark: SparkSession, d: str) -> DataFrame:
 
 
 def series_export(spark: SparkSession, d: str) -> DataFrame:
+    """Per entity, every fact column as a list in ascending year order."""
     return A.series_export(_fact(spark, d, True))
 
 
@@ -301,6 +331,7 @@ def records_export(spark: SparkSession, d: str) -> DataFrame:
 
 
 def recent_changes_feed(spark: SparkSession, d: str) -> DataFrame:
+    """Newest fifteen years of stored changes per entity."""
     return A.recent_changes_feed(A.yearly_changes(_fact(spark, d, True)))
 
 
@@ -308,10 +339,12 @@ def recent_changes_feed(spark: SparkSession, d: str) -> DataFrame:
 
 
 def economies_current(spark: SparkSession, d: str) -> DataFrame:
+    """Current registry row per entity code, with its number of versions."""
     return _registry(spark, d)
 
 
 def readings_dedup(spark: SparkSession, d: str) -> DataFrame:
+    """One row per published value of the readings feed, copies dropped."""
     return R.readings_dedup(read_table(spark, d, "indicator_readings"))
 
 
@@ -328,15 +361,18 @@ def readings_quarantine(spark: SparkSession, d: str) -> DataFrame:
 
 
 def latest_readings(spark: SparkSession, d: str) -> DataFrame:
+    """Current value of every indicator, entity and year, latest vintage winning."""
     return _latest(spark, d)
 
 
 def revision_summary(spark: SparkSession, d: str) -> DataFrame:
+    """First and latest vintage of every published value and the total revision."""
     summary = R.revision_summary(_usable_readings(spark, d))
     return R.registered_only(summary, read_table(spark, d, "economies"))
 
 
 def panel_as_of(spark: SparkSession, d: str) -> DataFrame:
+    """The wide panel as it was known on 2023-01-01."""
     return R.panel_as_of(_usable_readings(spark, d), DEFAULT_AS_OF, read_table(spark, d, "economies"))
 
 
@@ -347,14 +383,17 @@ def panel_vintage_diff(spark: SparkSession, d: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, d: str) -> DataFrame:
+    """Per source, readings, late readings and the worst delay in days."""
     return R.late_arrivals(read_table(spark, d, "indicator_readings"))
 
 
 def approx_reading_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Per indicator, exact readings and approximate distinct entity-years and entities."""
     return R.reading_coverage(_valid_readings(spark, d))
 
 
 def source_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """Per indicator, agreement of bulk panel values with the latest feed values."""
     return R.reconcile_sources(read_table(spark, d, "wide_panel"), _latest(spark, d))
 
 
@@ -381,30 +420,37 @@ def observation_upsert(spark: SparkSession, d: str) -> DataFrame:
 
 
 def request_manifest(spark: SparkSession, d: str) -> DataFrame:
+    """One service request per registered entity and catalog indicator, with its URL."""
     return P.request_manifest(read_table(spark, d, "economies"), _catalog(spark, d), DEFAULT_BASE_URL)
 
 
 def source_status(spark: SparkSession, d: str) -> DataFrame:
+    """Per series, whether its current payload is usable, empty or failed."""
     return P.source_status(read_table(spark, d, "api_payloads"), _catalog(spark, d))
 
 
 def decode_payloads(spark: SparkSession, d: str) -> DataFrame:
+    """Long observations decoded from the usable current payloads."""
     return _decoded(spark, d)
 
 
 def align_indicators(spark: SparkSession, d: str) -> DataFrame:
+    """Decoded series aligned into one wide row per entity and year."""
     return P.align_indicators(_decoded(spark, d))
 
 
 def seed_fallback(spark: SparkSession, d: str) -> DataFrame:
+    """Aligned rows, or stand-in panel rows for entities with no usable series."""
     return _seeded(spark, d)
 
 
 def indicator_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Span and gaps of each decoded series."""
     return P.indicator_coverage(_decoded(spark, d))
 
 
 def fetch_failure_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per catalog code, landed requests and current-series outcomes."""
     status = P.source_status(read_table(spark, d, "api_payloads"), _catalog(spark, d))
     return P.fetch_failure_summary(read_table(spark, d, "api_payloads"), status, _catalog(spark, d))
 

@@ -103,14 +103,17 @@ def fetch_payloads(
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = transport_factory()
+
+        def timed(url: str) -> tuple:
+            result = get(url)
+            return datetime.now(timezone.utc), result
+
         with ThreadPoolExecutor(max_workers=threads_per_task) as pool:
             for batch in batches:
-                stamps, results = [], []
-                for result in pool.map(get, batch["request_url"].tolist()):
-                    stamps.append(datetime.now(timezone.utc))
-                    results.append(result)
+                answered = list(pool.map(timed, batch["request_url"].tolist()))
+                results = [r for _, r in answered]
                 out = batch.copy()
-                out["fetched_at"] = pd.to_datetime(stamps, utc=True)
+                out["fetched_at"] = pd.to_datetime([t for t, _ in answered], utc=True)
                 out["http_status"] = pd.array([r[0] for r in results], dtype="Int32")
                 out["body"] = [r[1] for r in results]
                 out["error"] = [r[2] for r in results]
