@@ -277,6 +277,11 @@ def check_not_all_null(spark: SparkSession, d: str) -> DataFrame:
     return _check(spark, d, "not_all_null")
 
 
+def regional_quality_report(spark: SparkSession, d: str) -> DataFrame:
+    """The six checks' offending rows and failing entities per region."""
+    return Q.checks_by_region(_fact(spark, d), _registry(spark, d))
+
+
 def quality_report(spark: SparkSession, d: str) -> DataFrame:
     """The six checks over all fact rows, each with its violations, and the overall verdict."""
     return Q.quality_report(_fact(spark, d))

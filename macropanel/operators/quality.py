@@ -100,3 +100,20 @@ def verdict(report: DataFrame) -> bool:
     """Collect the overall verdict of a quality report (one boolean)."""
     row = report.agg(F.bool_and("passed").alias("ok")).first()
     return bool(row["ok"]) if row is not None and row["ok"] is not None else True
+
+
+def checks_by_region(df: DataFrame, registry: DataFrame) -> DataFrame:
+    """Offending rows of every check per region of the entity's current registry row.
+
+    The per-entity counts are joined to the registry (one row per entity), then
+    summed; unregistered entities and entities without a region form the null
+    region. ``n_failed_entities`` counts entities failing any check.
+    """
+    per_entity = checks_by_entity(df).join(registry.select("entity", "region"), "entity", "left")
+    failing = F.greatest(*[F.col(c) for c in CHECK_COLUMNS]) > 0
+    return per_entity.groupBy("region").agg(
+        F.count(F.lit(1)).alias("n_entities"),
+        F.sum("n_rows").alias("n_rows"),
+        F.count_if(failing).alias("n_failed_entities"),
+        *[F.sum(c).cast("long").alias(c) for c in CHECK_COLUMNS],
+    )

@@ -403,3 +403,18 @@ SELECT entity, count(*) AS n_pairs,
             THEN corr(inflation_pct, fx_yoy_change_pct) END AS correlation
 FROM fact WHERE inflation_pct IS NOT NULL AND fx_yoy_change_pct IS NOT NULL GROUP BY entity
 """)
+
+REGIONAL_QUALITY_REPORT_SQL = _with_fact(f"""
+, reg AS ({ECONOMIES_CURRENT_SQL})
+, per AS (
+  SELECT entity, count(*) AS n_rows,
+    count(*) - count(DISTINCT year) AS unique_key,
+    {", ".join(f"sum(CASE WHEN {_OFFENDS[k]} THEN 1 ELSE 0 END) AS {k}" for k in ["year_range", "inflation_floor", "growth_range", "fx_positive", "not_all_null"])}
+  FROM fact GROUP BY entity
+)
+SELECT r.region, count(*) AS n_entities, CAST(sum(p.n_rows) AS BIGINT) AS n_rows,
+  CAST(sum(CASE WHEN greatest(unique_key, year_range, inflation_floor, growth_range, fx_positive, not_all_null) > 0
+           THEN 1 ELSE 0 END) AS BIGINT) AS n_failed_entities,
+  {", ".join(f"CAST(sum({k}) AS BIGINT) AS {k}" for k in ["unique_key", "year_range", "inflation_floor", "growth_range", "fx_positive", "not_all_null"])}
+FROM per p LEFT JOIN reg r ON p.entity = r.entity GROUP BY r.region
+""")

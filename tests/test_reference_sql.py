@@ -77,6 +77,7 @@ CASES = [
     (jobs.observation_upsert, PLS.OBSERVATION_UPSERT_SQL),
     (jobs.inflation_fx_correlation, S.INFLATION_FX_CORRELATION_SQL),
     (jobs.panel_vintage_diff, RS.PANEL_VINTAGE_DIFF_SQL),
+    (jobs.regional_quality_report, S.REGIONAL_QUALITY_REPORT_SQL),
 ]
 
 
