@@ -26,6 +26,16 @@ from macropanel.functions import labels as L
 from macropanel.functions.rounding import nan_to_null, r2
 
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+# Measures whose previous-row value the fact table carries (with its sequence).
+NEIGHBOUR_MEASURES = (C.INFLATION, C.GROWTH, C.FX, C.CREDIT, C.DEBT)
+SEQUENCE_COLUMNS = (
+    "row_seq",
+    "prev_year",
+    "next_year",
+    *[f"prev_{c}" for c in NEIGHBOUR_MEASURES],
+    f"next_{C.DEBT}",
+)
 _TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
 
@@ -128,18 +138,27 @@ def apply_debt_lookup(
     has_debt: Column | None = None,
     start: int = C.WINDOW_START,
     end: int = C.WINDOW_END,
+    neighbours: bool = False,
 ) -> DataFrame:
     """Replace a wholly missing debt series by r2 of the stand-in value for the same year.
 
     Only entities whose debt is null on every row use the lookup; any other
-    entity keeps its own values, null or not. Adds ``from_lookup``.
+    entity keeps its own values, null or not. Adds ``from_lookup``. With
+    ``neighbours`` the ``prev_``/``next_`` debt columns are replaced the same
+    way, from the stand-in values of ``prev_year`` and ``next_year``.
     """
     if has_debt is None:
         has_debt = F.count(C.DEBT).over(Window.partitionBy("entity")) > 0
     flagged = panel.withColumn("from_lookup", ~has_debt)
     joined = flagged.join(debt_lookup_by_entity(lookup, start, end), "entity", "left")
-    value = F.when(F.col("from_lookup"), r2(_lookup_value(F.col("year")))).otherwise(F.col(C.DEBT))
-    return joined.withColumn(C.DEBT, value).drop("_debt_lookup")
+    def looked_up(year: str, own: str) -> Column:
+        return F.when(F.col("from_lookup"), r2(_lookup_value(F.col(year)))).otherwise(F.col(own))
+
+    replaced = {C.DEBT: looked_up("year", C.DEBT)}
+    if neighbours:
+        replaced[f"prev_{C.DEBT}"] = looked_up("prev_year", f"prev_{C.DEBT}")
+        replaced[f"next_{C.DEBT}"] = looked_up("next_year", f"next_{C.DEBT}")
+    return joined.withColumns(replaced).drop("_debt_lookup")
 
 
 def lineage_columns(source_label: str, run_time: datetime) -> dict[str, Column]:
@@ -179,8 +198,10 @@ def transform_panel(
     keeps ordering by the raw indicator values: the row order stays the input
     order, and all windows share one sort.
 
-    With ``with_sequence`` a 17th column ``row_seq`` numbers each entity's rows
-    in that order, for later operators that need the previous or last row.
+    With ``with_sequence`` the result also carries ``row_seq``, numbering each
+    entity's rows in that order, and the previous and next rows' values
+    (``prev_*``, ``next_*``, computed in the same window), so that later
+    operators reading a neighbouring row need no window of their own.
     """
     raw = clean_measures(analysis_window(panel.select(*C.WIDE_SCHEMA.fieldNames()), start, end))
     w = panel_window()
@@ -193,14 +214,20 @@ def transform_panel(
         }
     )
     fx = F.col(tmp[C.FX])
-    changed = filled.withColumn(
-        "fx_yoy_change_pct", r2((F.try_divide(fx, F.lag(fx).over(w)) - 1.0) * 100.0)
+    neighbours = {
+        "prev_year": F.lag("year").over(w),
+        "next_year": F.lead("year").over(w),
+        **{f"prev_{c}": F.lag(tmp[c]).over(w) for c in NEIGHBOUR_MEASURES},
+        f"next_{C.DEBT}": F.lead(tmp[C.DEBT]).over(w),
+    }
+    changed = filled.withColumns(
+        {"fx_yoy_change_pct": r2((F.try_divide(fx, F.lag(fx).over(w)) - 1.0) * 100.0), **neighbours}
     )
     values = changed.select(
         "entity", "year", *[F.col(tmp[c]).alias(c) for c in C.INDICATORS],
-        "fx_yoy_change_pct", "_has_debt", "row_seq",
+        "fx_yoy_change_pct", "_has_debt", "row_seq", *neighbours,
     )
-    with_debt = apply_debt_lookup(values, debt_lookup, F.col("_has_debt"), start, end)
+    with_debt = apply_debt_lookup(values, debt_lookup, F.col("_has_debt"), start, end, neighbours=True)
     fact = with_debt.withColumns(
         {
             "inflation_band": L.inflation_band(C.INFLATION),
@@ -209,9 +236,4 @@ def transform_panel(
             **lineage_columns(source_label, run_time),
         }
     )
-    return fact.select(*C.FACT_COLUMNS, *(["row_seq"] if with_sequence else []))
-
-
-def fact_order(entity: str = "entity") -> WindowSpec:
-    """Rows of one entity of a fact table carrying ``row_seq``, in transform order."""
-    return Window.partitionBy(entity).orderBy("row_seq")
+    return fact.select(*C.FACT_COLUMNS, *(SEQUENCE_COLUMNS if with_sequence else []))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from macropanel import catalog as C
 from macropanel.functions import labels as L
 from macropanel.functions.rounding import exact_mean, r2, round_half_away
-from macropanel.operators.transform import fact_order
 
 
 def macro_summary_report(fact: DataFrame) -> DataFrame:
@@ -65,11 +64,11 @@ def high_inflation(fact: DataFrame, threshold: float = 20.0) -> DataFrame:
 def yearly_changes(fact: DataFrame) -> DataFrame:
     """Absolute changes from the previous row of the entity for inflation, growth and FX.
 
-    Needs ``row_seq``; the previous row is the previous row present, across gaps.
+    Needs the fact table with its sequence: the previous row (the previous row
+    present, across gaps) is carried as ``prev_*``, so this is a projection.
     Keeps ``row_seq`` so that later operators can keep the order.
     """
-    w = fact_order()
-    diffs = [r2(F.col(c) - F.lag(c).over(w)).alias(f"{c}_yoy") for c in C.CHANGE_MEASURES]
+    diffs = [r2(F.col(c) - F.col(f"prev_{c}")).alias(f"{c}_yoy") for c in C.CHANGE_MEASURES]
     return fact.select("entity", "year", *C.CHANGE_MEASURES, *diffs, "row_seq")
 
 
@@ -167,8 +166,7 @@ def pooled_best_worst(fact: DataFrame, k: int = 5) -> DataFrame:
 
 def credit_depth(fact: DataFrame) -> DataFrame:
     """Private credit per row, its change from the previous row (2 dp) and its depth class."""
-    w = fact_order()
-    change = F.col(C.CREDIT) - F.lag(C.CREDIT).over(w)
+    change = F.col(C.CREDIT) - F.col(f"prev_{C.CREDIT}")
     return fact.select(
         "entity",
         "year",
@@ -281,10 +279,13 @@ def debt_alert_tiers(fact: DataFrame) -> DataFrame:
 
 
 def band_transitions(fact: DataFrame) -> DataFrame:
-    """Counts of inflation band moves between consecutive rows of an entity, pooled."""
-    w = fact_order()
+    """Counts of inflation band moves between consecutive rows of an entity, pooled.
+
+    The previous row's band is the band of its (carried) inflation, so no window
+    is needed; a first row has no previous inflation and is skipped.
+    """
     pairs = fact.select(
-        F.lag("inflation_band").over(w).alias("from_band"),
+        L.inflation_band(f"prev_{C.INFLATION}").alias("from_band"),
         F.col("inflation_band").alias("to_band"),
     ).where(F.col("from_band").isNotNull() & F.col("to_band").isNotNull())
     return pairs.groupBy("from_band", "to_band").agg(F.count(F.lit(1)).alias("n_transitions"))

@@ -19,26 +19,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel import catalog as C
-from macropanel.operators.transform import fact_order
+from macropanel.functions import labels as L
 
 MIN_PAIRS = 3
 
 
-def _with_previous(fact: DataFrame, column: str) -> DataFrame:
-    w = fact_order()
-    return fact.withColumns({"_prev": F.lag(column).over(w), "_next_year": F.lead("year").over(w)})
-
-
 def inflation_forecast(fact: DataFrame, min_pairs: int = MIN_PAIRS) -> DataFrame:
     """Next-year inflation per entity from an AR(1) fit on its own history (``fact`` with ``row_seq``)."""
-    rows = _with_previous(fact, C.INFLATION)
-    pairs = rows.where(F.col("_prev").isNotNull() & F.col(C.INFLATION).isNotNull())
+    prev = f"prev_{C.INFLATION}"
+    pairs = fact.where(F.col(prev).isNotNull() & F.col(C.INFLATION).isNotNull())
     fit = pairs.groupBy("entity").agg(
         F.count(F.lit(1)).alias("n_pairs"),
-        F.regr_slope(C.INFLATION, "_prev").alias("ar_slope"),
-        F.regr_intercept(C.INFLATION, "_prev").alias("ar_intercept"),
+        F.regr_slope(C.INFLATION, prev).alias("ar_slope"),
+        F.regr_intercept(C.INFLATION, prev).alias("ar_intercept"),
     )
-    last = rows.where(F.col(C.INFLATION).isNotNull()).groupBy("entity").agg(
+    last = fact.where(F.col(C.INFLATION).isNotNull()).groupBy("entity").agg(
         F.max(F.struct("year", "row_seq", C.INFLATION)).alias("_last")
     )
     joined = last.join(fit, "entity", "left")
@@ -68,16 +63,16 @@ def debt_distress_outlook(fact: DataFrame) -> DataFrame:
     frequencies into distress are counted over all consecutive row pairs of all
     entities, then joined to each entity's latest state.
     """
-    w = fact_order()
     distress = C.DEBT_CLASSES[2]
+    next_class = F.when(F.col("next_year").isNotNull(), L.debt_sustainability(f"next_{C.DEBT}"))
     rows = fact.select(
         "entity",
         "year",
         "row_seq",
         C.DEBT,
         "debt_sustainability",
-        (F.col(C.DEBT) - F.lag(C.DEBT).over(w)).alias("debt_change"),
-        F.lead("debt_sustainability").over(w).alias("_next_class"),
+        (F.col(C.DEBT) - F.col(f"prev_{C.DEBT}")).alias("debt_change"),
+        next_class.alias("_next_class"),
     ).withColumn("state", _debt_state(F.col("debt_sustainability"), F.col("debt_change")))
     history = rows.where(F.col("_next_class").isNotNull()).groupBy("state").agg(
         F.count(F.lit(1)).alias("n_history"),
