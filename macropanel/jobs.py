@@ -4,7 +4,8 @@ A folder of input tables holds one ``<name>.parquet`` dataset per table
 (``wide_panel``, ``debt_lookup``, ``economies``, ``indicator_catalog``,
 ``api_payloads``, ``indicator_readings``). Jobs that write tables write them
 under the session's warehouse root, in a folder of their own per input folder;
-streaming jobs keep their checkpoints under ``spark.checkpoint.dir``.
+streaming jobs keep their checkpoints, and the tables they maintain, under
+``spark.checkpoint.dir``.
 
 Lineage parameters default to ``catalog.DEFAULT_SOURCE_LABEL`` and
 ``catalog.DEFAULT_RUN_TIME`` so that reruns over the same inputs are identical.

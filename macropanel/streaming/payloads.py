@@ -98,8 +98,8 @@ def current_observations(spark: SparkSession, sink: str, catalog: list[tuple[str
 
 def payload_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the payload stream until caught up; return the current observations."""
-    sink = job_folder(spark, "payload_stream_ingest", tables_dir)
-    checkpoint = job_folder(spark, "payload_stream_ingest", tables_dir, under="checkpoint")
+    base = job_folder(spark, "payload_stream_ingest", tables_dir, under="checkpoint")
+    sink, checkpoint = f"{base}/tables", f"{base}/checkpoint"
     catalog = catalog_entries(read_table(spark, tables_dir, "indicator_catalog"))
     start_payload_ingest(spark, table_path(tables_dir, "api_payloads"), catalog, sink, checkpoint).awaitTermination()
     return current_observations(spark, sink, catalog)

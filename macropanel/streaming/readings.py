@@ -134,8 +134,8 @@ def current_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 def readings_stream_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the current-value stream over the feed until caught up; return the current values."""
-    sink = job_folder(spark, "readings_stream_latest", tables_dir)
-    checkpoint = job_folder(spark, "readings_stream_latest", tables_dir, under="checkpoint")
+    base = job_folder(spark, "readings_stream_latest", tables_dir, under="checkpoint")
+    sink, checkpoint = f"{base}/tables", f"{base}/checkpoint"
     feed = read_feed(spark, table_path(tables_dir, "indicator_readings"))
     catalog = catalog_entries(read_table(spark, tables_dir, "indicator_catalog"))
     economies = read_table(spark, tables_dir, "economies")
@@ -146,8 +146,8 @@ def readings_stream_latest_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def arrival_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily arrival count stream until caught up; return the counts."""
-    sink = job_folder(spark, "arrival_daily_counts", tables_dir)
-    checkpoint = job_folder(spark, "arrival_daily_counts", tables_dir, under="checkpoint")
+    base = job_folder(spark, "arrival_daily_counts", tables_dir, under="checkpoint")
+    sink, checkpoint = f"{base}/tables", f"{base}/checkpoint"
     feed = read_feed(spark, table_path(tables_dir, "indicator_readings"))
     start_daily_counts(feed, sink, checkpoint).awaitTermination()
     return current_daily_counts(spark, sink)
