@@ -27,29 +27,51 @@ def readings_dedup(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["reading_id"])
 
 
+def unknown_entities(readings: DataFrame, economies: DataFrame) -> DataFrame:
+    """Entities of the feed that the registry does not know, flagged ``_unknown``.
+
+    Worked out per entity: the distinct entities of the feed (reduced map-side,
+    so an entity with very many readings is one row per task) minus the
+    registry. The result is usually tiny, so joining it back to the readings is
+    a broadcast under Spark's size check rather than a shuffle of the feed.
+    """
+    seen = readings.select("entity").distinct()
+    return seen.join(registered_entities(economies), "entity", "left_anti").withColumn("_unknown", F.lit(True))
+
+
 def classify_readings(
     readings: DataFrame,
     catalog: list[tuple[str, str]],
     economies: DataFrame,
     start: int = C.WINDOW_START,
     end: int = C.WINDOW_END,
+    streaming: bool = False,
 ) -> DataFrame:
     """Add ``indicator`` (catalog name of the normalised code) and ``reason`` (null when valid).
 
     Reasons, first that applies: unknown code, unknown entity, missing value
-    (null or NaN), year outside the window.
+    (null or NaN), year outside the window. A batch feed is checked against its
+    set of unknown entities (:func:`unknown_entities`); a stream, which cannot
+    aggregate itself before joining, against the registry directly.
     """
-    known = registered_entities(economies).withColumn("_known", F.lit(True))
     indicator = code_to_indicator(catalog)[normalise_code("code")]
-    flagged = readings.withColumn("indicator", indicator).join(known, "entity", "left")
+    if streaming:
+        known = registered_entities(economies).withColumn("_known", F.lit(True))
+        flagged = readings.withColumn("indicator", indicator).join(known, "entity", "left")
+        entity_unknown = F.col("_known").isNull()
+    else:
+        flagged = readings.withColumn("indicator", indicator).join(
+            unknown_entities(readings, economies), "entity", "left"
+        )
+        entity_unknown = F.coalesce(F.col("_unknown"), F.lit(False))
     unknown_code, unknown_entity, missing, out_of_window = C.READING_REASONS
     reason = (
         F.when(F.col("indicator").isNull(), unknown_code)
-        .when(F.col("_known").isNull(), unknown_entity)
+        .when(entity_unknown, unknown_entity)
         .when(F.col("value").isNull() | F.isnan("value"), missing)
         .when(~F.col("year").between(start, end), out_of_window)
     )
-    return flagged.withColumn("reason", reason).drop("_known")
+    return flagged.withColumn("reason", reason).drop("_known", "_unknown")
 
 
 def valid_readings(classified: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def start_latest_readings(
     ``<sink>/quarantine`` through the exactly-once file sink.
     """
     once = feed.dropDuplicates(["reading_id"])
-    classified = R.classify_readings(once, catalog, economies)
+    classified = R.classify_readings(once, catalog, economies, streaming=True)
     latest = (
         classified.where(F.col("reason").isNull())
         .groupBy(*LATEST_KEYS)
