@@ -96,6 +96,15 @@ def quality_report(df: DataFrame, entity: str = "entity") -> DataFrame:
     )
 
 
+def totals(df: DataFrame, entity: str = "entity") -> dict[str, int]:
+    """Collect, in one pass, the pooled offending-row count of every check and ``n_rows``."""
+    sums = checks_by_entity(df, entity).agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in CHECK_COLUMNS],
+    ).first()
+    return {k: int(sums[k]) for k in ("n_rows", *CHECK_COLUMNS)}
+
+
 def verdict(report: DataFrame) -> bool:
     """Collect the overall verdict of a quality report (one boolean)."""
     row = report.agg(F.bool_and("passed").alias("ok")).first()

@@ -74,8 +74,9 @@ def gated_load(spark: SparkSession, fact: DataFrame, warehouse: str, run_id: str
     run_id = run_id or WH.new_run_id()
     staged = stage(spark, fact, warehouse, run_id)
     report = Q.quality_report(staged)
-    ok = Q.verdict(report)
-    n = staged.count()
+    counts = Q.totals(staged)
+    ok = all(counts[c] == 0 for c in Q.CHECK_COLUMNS)
+    n = counts["n_rows"]
     rows = staged.select(*C.FACT_COLUMNS)
     if ok:
         WH.publish(spark, warehouse, derived_tables(staged), run_id)
