@@ -55,17 +55,19 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Reads ``spark.checkpoint.dir``. When it is unset and the session runs in
-    local mode, a fresh folder is created and set; on a cluster the setting is
-    required, because a folder local to the driver would not be shared.
+    Reads ``spark.checkpoint.dir``, else the context's checkpoint folder. When
+    neither is set and the session runs in local mode, a fresh folder is made
+    and set as the context's checkpoint folder (the setting itself cannot change
+    at runtime); on a cluster the setting is required, because a folder local to
+    the driver would not be shared.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="macropanel-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="macropanel-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

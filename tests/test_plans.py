@@ -83,3 +83,9 @@ def test_refresh_windows_reuse_the_alignment_partitioning(spark, sf001):
     window = next(i for i, line in enumerate(plan) if "Window [" in line)
     union = next(i for i, line in enumerate(plan) if "Union" in line and i > window)
     assert not any("Exchange" in line for line in plan[window:union])
+
+
+def test_checkpoint_root_is_stable_within_a_session(spark):
+    from macropanel.session import checkpoint_root
+
+    assert checkpoint_root(spark) == checkpoint_root(spark)
