@@ -45,25 +45,16 @@ def classify_readings(
     economies: DataFrame,
     start: int = C.WINDOW_START,
     end: int = C.WINDOW_END,
-    streaming: bool = False,
 ) -> DataFrame:
     """Add ``indicator`` (catalog name of the normalised code) and ``reason`` (null when valid).
 
     Reasons, first that applies: unknown code, unknown entity, missing value
-    (null or NaN), year outside the window. A batch feed is checked against its
-    set of unknown entities (:func:`unknown_entities`); a stream, which cannot
-    aggregate itself before joining, against the registry directly.
+    (null or NaN), year outside the window. Entities are checked against the
+    feed's own set of unknown entities (:func:`unknown_entities`).
     """
     indicator = code_to_indicator(catalog)[normalise_code("code")]
-    if streaming:
-        known = registered_entities(economies).withColumn("_known", F.lit(True))
-        flagged = readings.withColumn("indicator", indicator).join(known, "entity", "left")
-        entity_unknown = F.col("_known").isNull()
-    else:
-        flagged = readings.withColumn("indicator", indicator).join(
-            unknown_entities(readings, economies), "entity", "left"
-        )
-        entity_unknown = F.coalesce(F.col("_unknown"), F.lit(False))
+    flagged = readings.withColumn("indicator", indicator).join(unknown_entities(readings, economies), "entity", "left")
+    entity_unknown = F.coalesce(F.col("_unknown"), F.lit(False))
     unknown_code, unknown_entity, missing, out_of_window = C.READING_REASONS
     reason = (
         F.when(F.col("indicator").isNull(), unknown_code)
@@ -71,7 +62,7 @@ def classify_readings(
         .when(F.col("value").isNull() | F.isnan("value"), missing)
         .when(~F.col("year").between(start, end), out_of_window)
     )
-    return flagged.withColumn("reason", reason).drop("_known", "_unknown")
+    return flagged.withColumn("reason", reason).drop("_unknown")
 
 
 def valid_readings(classified: DataFrame) -> DataFrame:

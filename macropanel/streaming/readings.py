@@ -3,7 +3,9 @@
 The feed is read as a file stream with a declared schema. Redelivered copies
 are dropped by a stateful ``dropDuplicates`` on ``reading_id``; no watermark is
 set, because no reading may be dropped for arriving late. State and progress
-live in the checkpoint, so a stopped query resumes where it left off.
+live in the checkpoint, so a stopped query resumes where it left off. Checks
+against the registry run per micro-batch on reduced data (changed keys, or the
+batch's unknown entities), never as a join of every reading with the registry.
 """
 
 from __future__ import annotations
@@ -67,15 +69,17 @@ def start_latest_readings(
 ) -> list[StreamingQuery]:
     """Start the current-value and quarantine queries over ``feed``.
 
-    The current-value query upserts, per (entity, indicator, year), the latest
-    valid reading and its count of vintages into ``<sink>/latest``; the
-    quarantine query appends invalid readings with their reason to
-    ``<sink>/quarantine`` through the exactly-once file sink.
+    The current-value query keeps, per (entity, indicator, year), the latest
+    reading passing the row-level rules and its count of vintages, and upserts
+    the keys that changed into ``<sink>/latest``, dropping keys of unregistered
+    entities per micro-batch (one row per key, not per reading). The quarantine
+    query classifies each de-duplicated micro-batch, checking entities against
+    the batch's own unknown-entity set, and writes invalid readings with their
+    reason to ``<sink>/quarantine``. Both write idempotently per batch.
     """
     once = feed.dropDuplicates(["reading_id"])
-    classified = R.classify_readings(once, catalog, economies, streaming=True)
     latest = (
-        classified.where(F.col("reason").isNull())
+        R.usable_readings(once, catalog)
         .groupBy(*LATEST_KEYS)
         .agg(
             F.max(F.struct("vintage", "received_at", "reading_id", "value")).alias("_best"),
@@ -86,15 +90,18 @@ def start_latest_readings(
     q_latest = _trigger(
         latest.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/latest")
-        .foreachBatch(batch_writer(f"{sink}/latest")),
+        .foreachBatch(batch_writer(f"{sink}/latest", lambda batch: R.registered_only(batch, economies))),
         available_now,
     ).start()
-    bad = classified.where(F.col("reason").isNotNull()).select("reading_id", "entity", "code", "year", "reason")
+
+    def invalid(batch: DataFrame) -> DataFrame:
+        classified = R.classify_readings(batch, catalog, economies)
+        return classified.where(F.col("reason").isNotNull()).select("reading_id", "entity", "code", "year", "reason")
+
     q_bad = _trigger(
-        bad.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{sink}/quarantine")
-        .option("checkpointLocation", f"{checkpoint}/quarantine"),
+        once.writeStream.outputMode("append")
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .foreachBatch(batch_writer(f"{sink}/quarantine", invalid)),
         available_now,
     ).start()
     return [q_latest, q_bad]
@@ -105,6 +112,22 @@ def current_latest(spark: SparkSession, sink: str) -> DataFrame:
     return current_rows(spark, f"{sink}/latest", LATEST_SCHEMA, LATEST_KEYS)
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("reading_id", T.LongType()),
+        T.StructField("entity", T.StringType()),
+        T.StructField("code", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+
+def quarantined(spark: SparkSession, sink: str) -> DataFrame:
+    """Invalid readings written by :func:`start_latest_readings`, one row per reading."""
+    return current_rows(spark, f"{sink}/quarantine", QUARANTINE_SCHEMA, ["reading_id"])
+
+
 def start_daily_counts(
     feed: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

@@ -70,7 +70,7 @@ def test_latest_readings_stream_survives_restart(spark):
         q.awaitTermination()
     final = sorted(tuple(r) for r in SR.current_latest(spark, out).collect())
     assert final == _batch_latest(spark, PART1 + PART2 + PART3)
-    assert {r["reading_id"]: r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()} == {
+    assert {r["reading_id"]: r["reason"] for r in SR.quarantined(spark, out).collect()} == {
         5: "unknown_code", 6: "unknown_entity", 8: "missing_value"}
 
 
