@@ -45,15 +45,60 @@ def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = N
     return write
 
 
-def current_rows(
-    spark: SparkSession, path: str, schema: T.StructType, keys: list[str]
-) -> DataFrame:
-    """Per key, the row from the latest batch of the changelog at ``path``; empty if none."""
+def _snapshots(path: str) -> str:
+    return f"{path}__snapshots"
+
+
+def _log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     try:
-        log = spark.read.schema(full).parquet(path)
+        return spark.read.schema(full).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def _latest_per_key(rows: DataFrame, schema: T.StructType, keys: list[str]) -> DataFrame:
     values = [c for c in schema.fieldNames() if c not in keys]
     best = F.max(F.struct("batch_id", *values)).alias("_best")
-    return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values])
+    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values])
+
+
+def current_rows(
+    spark: SparkSession, path: str, schema: T.StructType, keys: list[str]
+) -> DataFrame:
+    """Per key, the row from the latest batch of the changelog at ``path``; empty if none.
+
+    Reads the latest committed snapshot (see :func:`compact`), if any, and only
+    the batches after it; partition pruning on ``batch_id`` skips the rest.
+    """
+    from macropanel.sources import warehouse as WH
+
+    log = _log(spark, path, schema)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    upto = WH.current_run(spark, _snapshots(path), "snapshot")
+    if upto is not None:
+        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        snapshot = spark.read.schema(full).parquet(WH.table_version_path(_snapshots(path), "snapshot", upto))
+        log = snapshot.unionByName(log.where(F.col("batch_id") > int(upto)))
+    return _latest_per_key(log, schema, keys)
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> int | None:
+    """Publish the current rows up to the latest batch as a snapshot; returns that batch id.
+
+    Later reads scan one row per key from the snapshot plus the newer batches.
+    The snapshot is committed like a warehouse table, so a stop part-way leaves
+    the previous snapshot in use; nothing is deleted.
+    """
+    from macropanel.sources import warehouse as WH
+
+    log = _log(spark, path, schema)
+    if log is None:
+        return None
+    upto = log.agg(F.max("batch_id").alias("m")).first()["m"]
+    if upto is None:
+        return None
+    current = current_rows(spark, path, schema, keys).withColumn("batch_id", F.lit(upto).cast("long"))
+    WH.publish(spark, _snapshots(path), {"snapshot": current}, run_id=f"{upto:020d}")
+    return int(upto)

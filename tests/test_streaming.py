@@ -137,3 +137,20 @@ def test_utc_labels_do_not_depend_on_session_time_zone(spark):
         assert stamped["loaded_text"] == "2024-03-01 02:30:05"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_compaction_keeps_current_values(spark):
+    from macropanel.streaming.changelog import compact
+
+    src = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="sink-", dir="/tmp")
+    _write(_readings(spark, PART1 + PART2), src, "part1")
+    for q in SR.start_latest_readings(SR.read_feed(spark, src), CATALOG, _economies(spark), out, f"{out}/ck"):
+        q.awaitTermination()
+    assert compact(spark, f"{out}/latest", SR.LATEST_SCHEMA, SR.LATEST_KEYS) is not None
+    assert sorted(tuple(r) for r in SR.current_latest(spark, out).collect()) == _batch_latest(spark, PART1 + PART2)
+    _write(_readings(spark, PART3), src, "part3")
+    for q in SR.start_latest_readings(SR.read_feed(spark, src), CATALOG, _economies(spark), out, f"{out}/ck"):
+        q.awaitTermination()
+    final = sorted(tuple(r) for r in SR.current_latest(spark, out).collect())
+    assert final == _batch_latest(spark, PART1 + PART2 + PART3)
