@@ -418,3 +418,50 @@ SELECT r.region, count(*) AS n_entities, CAST(sum(p.n_rows) AS BIGINT) AS n_rows
   {", ".join(f"CAST(sum({k}) AS BIGINT) AS {k}" for k in ["unique_key", "year_range", "inflation_floor", "growth_range", "fx_positive", "not_all_null"])}
 FROM per p LEFT JOIN reg r ON p.entity = r.entity GROUP BY r.region
 """)
+
+INFLATION_FORECAST_SQL = _with_fact("""
+, nb AS (SELECT *, lag(inflation_pct) OVER (PARTITION BY entity ORDER BY row_seq) AS prev FROM fact)
+, fit AS (
+  SELECT entity, count(*) AS n_pairs, regr_slope(inflation_pct, prev) AS b, regr_intercept(inflation_pct, prev) AS a
+  FROM nb WHERE prev IS NOT NULL AND inflation_pct IS NOT NULL GROUP BY entity
+)
+, last AS (
+  SELECT entity, year, inflation_pct FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity ORDER BY year DESC, row_seq DESC) AS rn
+    FROM fact WHERE inflation_pct IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT l.entity, l.year AS last_year, l.inflation_pct AS last_inflation, l.year + 1 AS forecast_year,
+  CASE WHEN f.b IS NOT NULL AND coalesce(f.n_pairs, 0) >= 3 THEN f.a + f.b * l.inflation_pct
+       ELSE l.inflation_pct END AS forecast_inflation,
+  CAST(coalesce(f.n_pairs, 0) AS BIGINT) AS n_pairs,
+  CASE WHEN f.b IS NOT NULL AND coalesce(f.n_pairs, 0) >= 3 THEN 'ar1' ELSE 'last_value' END AS method
+FROM last l LEFT JOIN fit f ON l.entity = f.entity
+""")
+
+DEBT_DISTRESS_OUTLOOK_SQL = _with_fact("""
+, nb AS (
+  SELECT entity, year, row_seq, central_govt_debt_pct_gdp AS debt, debt_sustainability,
+         central_govt_debt_pct_gdp - lag(central_govt_debt_pct_gdp) OVER w AS debt_change,
+         lead(debt_sustainability) OVER w AS next_class
+  FROM fact WINDOW w AS (PARTITION BY entity ORDER BY row_seq)
+)
+, st AS (
+  SELECT *, debt_sustainability || '|' || CASE WHEN debt_change > 0 THEN 'rising'
+                                               WHEN debt_change < 0 THEN 'falling' ELSE 'flat' END AS state
+  FROM nb
+)
+, hist AS (
+  SELECT state, count(*) AS n_history,
+         sum(CASE WHEN next_class = 'Distress (>90%)' THEN 1 ELSE 0 END) AS n_distress
+  FROM st WHERE next_class IS NOT NULL GROUP BY state
+)
+, latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY entity ORDER BY year DESC, row_seq DESC) AS rn FROM st)
+  WHERE rn = 1
+)
+SELECT l.entity, l.year, l.debt AS central_govt_debt_pct_gdp, l.debt_sustainability, l.debt_change, l.state,
+       CAST(coalesce(h.n_history, 0) AS BIGINT) AS n_history,
+       (coalesce(h.n_distress, 0) + 1) / (coalesce(h.n_history, 0) + 2) AS distress_probability
+FROM latest l LEFT JOIN hist h ON l.state = h.state
+""")

@@ -78,6 +78,8 @@ CASES = [
     (jobs.inflation_fx_correlation, S.INFLATION_FX_CORRELATION_SQL),
     (jobs.panel_vintage_diff, RS.PANEL_VINTAGE_DIFF_SQL),
     (jobs.regional_quality_report, S.REGIONAL_QUALITY_REPORT_SQL),
+    (jobs.inflation_forecast, S.INFLATION_FORECAST_SQL),
+    (jobs.debt_distress_outlook, S.DEBT_DISTRESS_OUTLOOK_SQL),
 ]
 
 
