@@ -465,3 +465,32 @@ SELECT l.entity, l.year, l.debt AS central_govt_debt_pct_gdp, l.debt_sustainabil
        (coalesce(h.n_distress, 0) + 1) / (coalesce(h.n_history, 0) + 2) AS distress_probability
 FROM latest l LEFT JOIN hist h ON l.state = h.state
 """)
+
+INFLATION_FORECAST_BACKTEST_SQL = _with_fact("""
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY entity ORDER BY row_seq DESC) AS from_end,
+         lag(inflation_pct) OVER (PARTITION BY entity ORDER BY row_seq) AS prev
+  FROM fact
+)
+, train AS (SELECT * FROM ranked WHERE from_end > 1)
+, fit AS (
+  SELECT entity, count(*) AS n_pairs, regr_slope(inflation_pct, prev) AS b, regr_intercept(inflation_pct, prev) AS a
+  FROM train WHERE prev IS NOT NULL AND inflation_pct IS NOT NULL GROUP BY entity
+)
+, last AS (
+  SELECT entity, year, inflation_pct FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity ORDER BY year DESC, row_seq DESC) AS rn
+    FROM train WHERE inflation_pct IS NOT NULL
+  ) WHERE rn = 1
+)
+, pred AS (
+  SELECT l.entity, l.year + 1 AS forecast_year, l.inflation_pct AS last_inflation,
+         CASE WHEN f.b IS NOT NULL AND coalesce(f.n_pairs, 0) >= 3 THEN f.a + f.b * l.inflation_pct
+              ELSE l.inflation_pct END AS forecast
+  FROM last l LEFT JOIN fit f ON l.entity = f.entity
+)
+, test AS (SELECT entity, year AS forecast_year, inflation_pct AS actual FROM ranked WHERE from_end = 1)
+SELECT p.entity, p.forecast_year, abs(p.forecast - t.actual) AS model_error, abs(p.last_inflation - t.actual) AS naive_error
+FROM pred p JOIN test t ON p.entity = t.entity AND p.forecast_year = t.forecast_year
+WHERE t.actual IS NOT NULL
+""")

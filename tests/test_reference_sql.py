@@ -80,6 +80,7 @@ CASES = [
     (jobs.regional_quality_report, S.REGIONAL_QUALITY_REPORT_SQL),
     (jobs.inflation_forecast, S.INFLATION_FORECAST_SQL),
     (jobs.debt_distress_outlook, S.DEBT_DISTRESS_OUTLOOK_SQL),
+    (jobs.inflation_forecast_backtest, S.INFLATION_FORECAST_BACKTEST_SQL),
 ]
 
 
