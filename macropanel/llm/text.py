@@ -125,9 +125,8 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def text_size(text: Column) -> Column:
-    """Number of white-space separated words of a text; null has none."""
-    words = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1).cast("long")
+    """Number of words between ASCII white space; null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def cut_spans(text: Column, spans: Column, put: Column | None = None) -> Column:
