@@ -12,6 +12,9 @@ above that is discarded without comparing it; survivors are verified. Pivot
 distances reject pairs but do not enumerate them, so pairs come from permuted
 block tables, which miss none within the radius.
 
+Tables of one row per component are written out before they are joined with all
+documents, so that adaptive execution can split a component of very many rows.
+
 Dense groups never give all their pairs. First, fingerprints that differ only
 within one group of ``radius`` neighbouring bits hang on the smallest of them (at
 most ``2**radius`` meet, all within the radius). The components made so far then
@@ -140,7 +143,7 @@ def fingerprint_components(values: DataFrame, radius: int = RADIUS) -> DataFrame
 def document_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``text_hash``, ``fingerprint`` and the ``root`` fingerprint of each row's component."""
     rows = checkpointed(fingerprints(documents, shingle_words))
-    roots = fingerprint_components(rows.select("fingerprint").distinct(), radius)
+    roots = checkpointed(fingerprint_components(rows.select("fingerprint").distinct(), radius))
     return checkpointed(rows.join(roots, "fingerprint"))
 
 
@@ -161,7 +164,7 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per document: its fingerprint in hexadecimal and the smallest id of its component."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     rows = document_components(documents)
-    names = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    names = checkpointed(rows.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     return rows.join(names, "root").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
