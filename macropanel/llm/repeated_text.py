@@ -5,14 +5,14 @@ document with a smaller id. No task could hold a suffix array of everything, so
 strings are dealt out first. Each string of that length has a key, the smallest hash
 of its short substrings; equal strings have equal keys, and neighbours mostly share
 one, so a key stands for a short piece of text. Pieces whose key occurs once cannot
-repeat and are dropped before any text moves. The others meet by key, equal pieces
-are joined, and each task sorts their suffixes in two stages: those smaller than the
-suffix after them directly, the rest by scanning the buckets of first bytes. Common
-prefixes of neighbours in that order show every repeated string.
+repeat, and a piece whose digest a smaller id has too repeats whole; both are settled
+before any text moves. One piece of each other kind meets the rest of its key, and
+each task sorts their suffixes in two stages: those smaller than the suffix after them
+directly, the rest by scanning the buckets of first bytes. Common prefixes of
+neighbours in that order show every repeated string.
 
-Keys are dealt out by range together with the id, so the rows of a very common key
-are spread over tasks while the keys are counted. In the sorting stage equal pieces
-of such a key take no more room than one.
+Keys are dealt out by range together with the id, so the rows of a very common key are
+spread over tasks, and only different pieces of a key go on to the sorting.
 
 Texts are UTF-8 bytes and matches never cross documents. Null texts are empty. A null
 id counts as larger than all others; rows of the same id never repeat each other.
@@ -33,7 +33,10 @@ from pyspark.sql import functions as F
 from macropanel.llm.text import RollingHash, text_blocks
 
 MATCH_BYTES = 50
-KEY_BYTES = 20
+KEY_BYTES = 16
+#: Equal pieces are told by their key and this much of another hash, 104 bits in all.
+DIGEST_BITS = 40
+_PIECE = ["key", "digest", "place"]
 #: Most strings that one piece stands for.
 PIECE_STRINGS = 64
 #: Bytes of distinct pieces that are sorted at once.
@@ -148,31 +151,51 @@ def earliest_owners(pieces: list[bytes], owners: np.ndarray) -> list[np.ndarray]
 
 
 def _pieces_of(texts: pa.Array) -> pa.Array:
+    """Key, digest and place (first string and number of strings) of all pieces of each text."""
     parts = []
     for _, offsets, data in text_blocks(texts):
         keys, first, count = string_keys(data, offsets)
+        digests = RollingHash(data).of(first, first + count + MATCH_BYTES - 1) >> np.uint64(64 - DIGEST_BITS)
         rows = np.searchsorted(offsets, first, "right") - 1
         bounds = np.searchsorted(rows, np.arange(len(offsets)))
         place = (first - offsets[rows]) * 128 + count
-        fields = [pa.array(keys.view(np.int64)), pa.array(place)]
-        parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(fields, ["key", "place"])))
-    kind = pa.list_(pa.struct([("key", pa.int64()), ("place", pa.int64())]))
+        fields = [pa.array(keys.view(np.int64)), pa.array(digests.view(np.int64)), pa.array(place)]
+        parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(fields, _PIECE)))
+    kind = pa.list_(pa.struct([(name, pa.int64()) for name in _PIECE]))
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
-def _with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose key is also in the row before or after; the first and last row always stay."""
-    held, last_key = None, None
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark pieces that repeat a smaller owner's, and those that must be compared byte by byte.
+
+    Rows come by key and owner. A piece equal to an earlier one repeats it whole. The
+    first of each kind is compared where its key has several kinds, or where the rows
+    of its key may go on in another task. All others are dropped.
+    """
+    names = ["key", "digest", "owner", "uid", "place"]
+    held = [np.zeros(0, np.int64)] * 5
+    edge = None  # the key that an earlier task may hold rows of
+
+    def marks(columns: list[np.ndarray], repeated: np.ndarray) -> pa.RecordBatch:
+        key, _, _, uid, place = columns
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (uid, key, place, repeated)], ["uid", "key", "place", "repeated"])
+
     for batch in (b for b in batches if b.num_rows):
-        rows = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks()
-        keys = rows["key"].to_numpy()
-        same = keys[1:] == keys[:-1]
-        keep = np.append(same, False) | np.insert(same, 0, last_key is None or keys[0] == last_key)
-        keep[-1] = False
-        yield from rows.filter(pa.array(keep)).to_batches()
-        held, last_key = rows.slice(len(keys) - 1).combine_chunks().to_batches()[0], keys[-2] if len(keys) > 1 else last_key
-    if held is not None:
-        yield held
+        rows = [np.concatenate([h, batch[n].to_numpy()]) for h, n in zip(held, names, strict=True)]
+        order = np.lexsort((rows[2], rows[1], rows[0]))
+        key, digest, owner, *_ = rows = [c[order] for c in rows]
+        edge = batch["key"][0].as_py() if edge is None else edge
+        new_key = np.append(True, key[1:] != key[:-1])
+        new_kind = np.append(True, digest[1:] != digest[:-1]) | new_key
+        least = owner[np.flatnonzero(new_kind)][np.cumsum(new_kind) - 1]
+        repeated = owner > least
+        kinds = np.bincount(np.cumsum(new_key) - 1, new_kind)[np.cumsum(new_key) - 1]
+        last = key == batch["key"][batch.num_rows - 1].as_py()
+        done = repeated | (~last & ((kinds > 1) | (key == edge)))
+        yield marks([c[done] for c in rows], repeated[done])
+        held = [c[last & ~repeated] for c in rows]
+    if len(held[0]):
+        yield marks(held, np.zeros(len(held[0]), bool))
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,17 +245,22 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def find_repeats(documents: DataFrame) -> DataFrame:
     """Every document as ``row`` with ``repeats``, its byte spans (``start``, ``end``) that repeat others."""
-    pieces_of = F.arrow_udf(_pieces_of, "array<struct<key:bigint,place:bigint>>")
-    uid = F.xxhash64("doc_id", "text").alias("uid")
+    pieces_of = F.arrow_udf(_pieces_of, "array<struct<key:bigint,digest:bigint,place:bigint>>")
     owner = F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("owner")
-    keys = documents.select(uid, owner, F.explode(pieces_of("text")).alias("of")).select("of.key", "owner", "uid", "of.place")
-    schema = "key bigint, owner bigint, uid bigint, place bigint"
-    common = keys.repartitionByRange("key", "owner").sortWithinPartitions("key").mapInArrow(_with_neighbours, schema)
-    wanted = common.groupBy("uid").agg(F.collect_list(F.struct("key", "place")).alias("wanted"))
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("uid"), F.struct("*").alias("row"))
+    keys = documents.select(F.xxhash64("doc_id", "text").alias("uid"), owner, F.explode(pieces_of("text")).alias("of"))
+    judged = (
+        keys.select("of.key", "of.digest", "owner", "uid", "of.place")
+        .repartitionByRange("key", "owner")
+        .sortWithinPartitions("key", "owner")
+        .mapInArrow(_judge, "uid bigint, key bigint, place bigint, repeated boolean")
+    )
+    marks = judged.groupBy("uid").agg(F.collect_list(F.struct("key", "place", "repeated")).alias("marks"))
+    marked = texts.join(marks, "uid", "left")
 
     @F.arrow_udf("array<struct<key:bigint,start:bigint,piece:binary>>")
     def cut(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        bounds = np.append(0, np.cumsum(pc.list_value_length(wanted).to_numpy(zero_copy_only=False)))
+        bounds = np.append(0, np.cumsum(pc.list_value_length(wanted).to_numpy(zero_copy_only=False))).astype(np.int32)
         fields = wanted.flatten()
         places = fields.field("place").to_numpy()
         starts, ends = places // 128, places // 128 + places % 128 + MATCH_BYTES - 1
@@ -241,16 +269,29 @@ def find_repeats(documents: DataFrame) -> DataFrame:
             data = text.as_buffer().to_pybytes()
             pieces += [data[i:j] for i, j in zip(starts[a:b].tolist(), ends[a:b].tolist(), strict=True)]
         columns = [fields.field("key"), pa.array(starts), pa.array(pieces, pa.binary())]
-        return pa.ListArray.from_arrays(
-            pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(columns, ["key", "start", "piece"])
-        )
-
-    keyed = documents.select(uid, F.struct("*").alias("row"))
-    texts = documents.select(uid, owner, "text").join(wanted, "uid")
-    pieces = texts.select("uid", "owner", F.explode(cut("text", "wanted")).alias("of")).select("of.key", "owner", "uid", "of.start", "of.piece")
-    found = pieces.repartition("key").sortWithinPartitions("key", "owner").mapInArrow(_repeats, "uid bigint, start bigint, end bigint")
-    spans = found.groupBy("uid").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
-    return keyed.join(spans, "uid", "left").select("row", "repeats")
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(columns, ["key", "start", "piece"]))
+
+    compared = marked.where("marks is not null").select(
+        "uid",
+        F.coalesce("row.doc_id", F.lit(LAST_ID)).cast("long").alias("owner"),
+        F.explode(cut("row.text", F.filter("marks", lambda m: ~m["repeated"]))).alias("of"),
+    )
+    found = (
+        compared.select("of.key", "owner", "uid", "of.start", "of.piece")
+        .repartition("key")
+        .sortWithinPartitions("key", "owner")
+        .mapInArrow(_repeats, "uid bigint, start bigint, end bigint")
+    )
+    spans = found.groupBy("uid").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    start = lambda m: F.floor(m["place"] / 128)
+    whole = F.transform(
+        F.filter("marks", lambda m: m["repeated"]),
+        lambda m: F.struct(start(m).alias("start"), (start(m) + m["place"] % 128 + MATCH_BYTES - 1).alias("end")),
+    )
+    none = F.from_json(F.lit("[]"), "array<struct<start:bigint,end:bigint>>")
+    return marked.join(spans, "uid", "left").select(
+        "row", F.concat(F.coalesce(whole, none), F.coalesce("spans", none)).alias("repeats")
+    )
 
 
 def kept_bytes(text: str | None, repeats: list[dict] | None) -> tuple[bytes, int, int, int]:
