@@ -69,7 +69,7 @@ def _latest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _status(spark: SparkSession, d: str) -> DataFrame:
-    return P.with_status(P.current_payloads(read_table(spark, d, "api_payloads"), _catalog(spark, d)))
+    return P.current_status(read_table(spark, d, "api_payloads"), _catalog(spark, d))
 
 
 def _decoded(spark: SparkSession, d: str) -> DataFrame:

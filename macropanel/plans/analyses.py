@@ -259,17 +259,17 @@ def indicator_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def inflation_fx_correlation(fact: DataFrame, min_pairs: int = 3) -> DataFrame:
+def inflation_fx_correlation(fact: DataFrame) -> DataFrame:
     """Per entity, Pearson correlation of inflation with the FX change over rows having both.
 
-    Null with fewer than ``min_pairs`` pairs or when either series is constant.
+    Null where it is not defined: for a single pair, or when either series is constant.
     """
     pairs = fact.where(F.col(C.INFLATION).isNotNull() & F.col("fx_yoy_change_pct").isNotNull())
     grouped = pairs.groupBy("entity").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.corr(C.INFLATION, "fx_yoy_change_pct").alias("_corr"),
     )
-    corr = F.when(F.col("n_pairs") >= min_pairs, F.nanvl(F.col("_corr"), F.lit(None).cast("double")))
+    corr = F.nanvl(F.col("_corr"), F.lit(None).cast("double"))
     return grouped.select("entity", "n_pairs", corr.alias("correlation"))
 
 

@@ -399,7 +399,7 @@ RECORDS_EXPORT_SQL = _with_fact(
 
 INFLATION_FX_CORRELATION_SQL = _with_fact("""
 SELECT entity, count(*) AS n_pairs,
-       CASE WHEN count(*) >= 3 AND NOT isnan(corr(inflation_pct, fx_yoy_change_pct))
+       CASE WHEN NOT isnan(corr(inflation_pct, fx_yoy_change_pct))
             THEN corr(inflation_pct, fx_yoy_change_pct) END AS correlation
 FROM fact WHERE inflation_pct IS NOT NULL AND fx_yoy_change_pct IS NOT NULL GROUP BY entity
 """)
@@ -432,10 +432,10 @@ INFLATION_FORECAST_SQL = _with_fact("""
   ) WHERE rn = 1
 )
 SELECT l.entity, l.year AS last_year, l.inflation_pct AS last_inflation, l.year + 1 AS forecast_year,
-  CASE WHEN f.b IS NOT NULL AND coalesce(f.n_pairs, 0) >= 3 THEN f.a + f.b * l.inflation_pct
+  CASE WHEN f.b IS NOT NULL THEN f.a + f.b * l.inflation_pct
        ELSE l.inflation_pct END AS forecast_inflation,
   CAST(coalesce(f.n_pairs, 0) AS BIGINT) AS n_pairs,
-  CASE WHEN f.b IS NOT NULL AND coalesce(f.n_pairs, 0) >= 3 THEN 'ar1' ELSE 'last_value' END AS method
+  CASE WHEN f.b IS NOT NULL THEN 'ar1' ELSE 'last_value' END AS method
 FROM last l LEFT JOIN fit f ON l.entity = f.entity
 """)
 
@@ -443,7 +443,7 @@ DEBT_DISTRESS_OUTLOOK_SQL = _with_fact("""
 , nb AS (
   SELECT entity, year, row_seq, central_govt_debt_pct_gdp AS debt, debt_sustainability,
          central_govt_debt_pct_gdp - lag(central_govt_debt_pct_gdp) OVER w AS debt_change,
-         lead(debt_sustainability) OVER w AS next_class
+         CASE WHEN lead(year) OVER w = year + 1 THEN lead(debt_sustainability) OVER w END AS next_class
   FROM fact WINDOW w AS (PARTITION BY entity ORDER BY row_seq)
 )
 , st AS (
@@ -454,7 +454,7 @@ DEBT_DISTRESS_OUTLOOK_SQL = _with_fact("""
 , hist AS (
   SELECT state, count(*) AS n_history,
          sum(CASE WHEN next_class = 'Distress (>90%)' THEN 1 ELSE 0 END) AS n_distress
-  FROM st WHERE next_class IS NOT NULL GROUP BY state
+  FROM st WHERE next_class IS NOT NULL AND debt_sustainability <> 'Distress (>90%)' GROUP BY state
 )
 , latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY entity ORDER BY year DESC, row_seq DESC) AS rn FROM st)
@@ -462,7 +462,8 @@ DEBT_DISTRESS_OUTLOOK_SQL = _with_fact("""
 )
 SELECT l.entity, l.year, l.debt AS central_govt_debt_pct_gdp, l.debt_sustainability, l.debt_change, l.state,
        CAST(coalesce(h.n_history, 0) AS BIGINT) AS n_history,
-       (coalesce(h.n_distress, 0) + 1) / (coalesce(h.n_history, 0) + 2) AS distress_probability
+       CASE WHEN l.debt_sustainability <> 'Distress (>90%)'
+            THEN (coalesce(h.n_distress, 0) + 1) / (coalesce(h.n_history, 0) + 2) END AS distress_probability
 FROM latest l LEFT JOIN hist h ON l.state = h.state
 """)
 
@@ -484,13 +485,14 @@ INFLATION_FORECAST_BACKTEST_SQL = _with_fact("""
   ) WHERE rn = 1
 )
 , pred AS (
-  SELECT l.entity, l.year + 1 AS forecast_year, l.inflation_pct AS last_inflation,
-         CASE WHEN f.b IS NOT NULL AND coalesce(f.n_pairs, 0) >= 3 THEN f.a + f.b * l.inflation_pct
+  SELECT l.entity, l.year AS last_year, l.inflation_pct AS last_inflation,
+         CASE WHEN f.b IS NOT NULL THEN f.a + f.b * l.inflation_pct
               ELSE l.inflation_pct END AS forecast
   FROM last l LEFT JOIN fit f ON l.entity = f.entity
 )
 , test AS (SELECT entity, year AS forecast_year, inflation_pct AS actual FROM ranked WHERE from_end = 1)
-SELECT p.entity, p.forecast_year, abs(p.forecast - t.actual) AS model_error, abs(p.last_inflation - t.actual) AS naive_error
-FROM pred p JOIN test t ON p.entity = t.entity AND p.forecast_year = t.forecast_year
+SELECT t.entity, t.forecast_year, abs(p.forecast - t.actual) AS model_error, abs(p.last_inflation - t.actual) AS naive_error,
+       t.forecast_year - p.last_year AS years_ahead
+FROM test t LEFT JOIN pred p ON p.entity = t.entity
 WHERE t.actual IS NOT NULL
 """)

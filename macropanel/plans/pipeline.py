@@ -218,7 +218,7 @@ def full_refresh(
     from macropanel.sources import payloads as P
 
     run_id = WH.new_run_id()
-    parsed = P.with_status(P.current_payloads(payloads, catalog_entries))
+    parsed = P.current_status(payloads, catalog_entries)
     WH.publish(spark, warehouse, {SERIES_STATUS_TABLE: parsed}, run_id)
     status = WH.read_version(spark, warehouse, SERIES_STATUS_TABLE, run_id)
     aligned = P.align_indicators(P.decode_status(status, catalog_entries))

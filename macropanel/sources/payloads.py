@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from macropanel import catalog as C
 from macropanel.sources.registry import code_to_indicator, registered_entities
 
-RECORDS_SCHEMA = "array<struct<date:string,value:string>>"
+RECORD_SCHEMA = "struct<date:string,value:string>"
 
 # A transport takes a URL and returns (http_status or None, body or None, error text or None).
 Transport = Callable[[str], tuple]
@@ -124,29 +124,43 @@ def fetch_payloads(
     return landed.select(payload_id.alias("payload_id"), *FETCH_SCHEMA.fieldNames())
 
 
-def current_payloads(payloads: DataFrame, catalog: list[tuple[str, str]]) -> DataFrame:
-    """Latest fetch of every ``(entity, code)`` whose code is in the catalog (ties: greater id)."""
-    codes = [code for code, _ in catalog]
-    cols = ["http_status", "body", "error", "request_url"]
-    best = F.max(F.struct("fetched_at", "payload_id", *cols)).alias("_best")
-    return (
-        payloads.where(F.col("code").isin(codes))
-        .groupBy("entity", "code")
-        .agg(best)
-        .select("entity", "code", "_best.*")
-    )
+def catalog_payloads(payloads: DataFrame, catalog: list[tuple[str, str]]) -> DataFrame:
+    """Landed responses whose code is in the catalog."""
+    return payloads.where(F.col("code").isin([code for code, _ in catalog]))
+
+
+def current_status(payloads: DataFrame, catalog: list[tuple[str, str]]) -> DataFrame:
+    """Status and records of the latest fetch of every ``(entity, code)`` (ties: greater id).
+
+    Bodies are parsed where they are read; only statuses and records are shuffled.
+    """
+    parsed = with_status(catalog_payloads(payloads, catalog))
+    best = F.max(F.struct("fetched_at", "payload_id", "http_status", "status", "n_records", "_records"))
+    return parsed.groupBy("entity", "code").agg(best.alias("_best")).select("entity", "code", "_best.*")
 
 
-def _is_json_array_text(text: Column) -> Column:
-    return F.coalesce(F.ltrim(text).startswith("["), F.lit(False))
+def _json_array(text: Column, element: str) -> Column:
+    """The text as an array if it is one JSON array and nothing else, else null."""
+    return F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), f"a array<{element}>")["a"]
+
+
+def is_year(date: Column) -> Column:
+    """Whether a record's date is digits that fit a year column."""
+    return F.coalesce(date.rlike(r"^[0-9]+$") & date.try_cast("int").isNotNull(), F.lit(False))
+
+
+def is_number(value: Column) -> Column:
+    """Whether a record's value is written as a finite JSON number."""
+    written = value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+    return written & (F.abs(value.try_cast("double")) < float("inf"))
 
 
 def with_status(current: DataFrame) -> DataFrame:
     """Add ``status`` (ok, empty or error), ``n_records`` and the parsed ``_records``.
 
     error: not HTTP 200, no body, not a JSON array, more than one page, element 1
-    neither null nor a list, or a record with a value whose date is not digits or
-    whose value is not a number. empty: under two elements, element 1 null or
+    neither null nor a list, or a record with a value whose date is not a year in
+    digits or whose value is not a finite number. empty: under two elements, element 1 null or
     empty, or every value null. Otherwise ok. ``_records`` (the records with a
     value) is null unless the series is ok.
 
@@ -157,9 +171,7 @@ def with_status(current: DataFrame) -> DataFrame:
     explode on ``status`` rather than filter on it: a filter would be pushed
     below these projections and parse the body again.
     """
-    parsed = current.withColumn(
-        "_elements", F.when(_is_json_array_text(F.col("body")), F.from_json("body", "array<string>"))
-    )
+    parsed = current.withColumn("_elements", _json_array(F.col("body"), "string"))
     parts = parsed.withColumns(
         {
             "_length": F.size("_elements"),
@@ -167,13 +179,11 @@ def with_status(current: DataFrame) -> DataFrame:
             "_element1": F.try_element_at("_elements", F.lit(2)),
         }
     )
-    parts = parts.withColumn(
-        "_all_records", F.when(_is_json_array_text(F.col("_element1")), F.from_json("_element1", RECORDS_SCHEMA))
-    )
+    parts = parts.withColumn("_all_records", _json_array(F.col("_element1"), RECORD_SCHEMA))
     valued = parts.withColumn("_valued", F.filter("_all_records", lambda r: r["value"].isNotNull()))
     bad_record = F.exists(
         "_valued",
-        lambda r: ~F.coalesce(r["date"].rlike(r"^[0-9]+$"), F.lit(False)) | r["value"].try_cast("double").isNull(),
+        lambda r: ~is_year(r["date"]) | ~is_number(r["value"]),
     )
     failed = F.coalesce(F.col("http_status") != 200, F.lit(True)) | F.col("body").isNull() | F.col("_elements").isNull()
     status = (
@@ -196,7 +206,7 @@ def with_status(current: DataFrame) -> DataFrame:
 
 def source_status(payloads: DataFrame, catalog: list[tuple[str, str]]) -> DataFrame:
     """Per ``(entity, code)`` with a current payload: its status and non-null record count."""
-    status = with_status(current_payloads(payloads, catalog))
+    status = current_status(payloads, catalog)
     return status.select("entity", "code", "status", "n_records", "http_status", "fetched_at")
 
 
@@ -222,7 +232,7 @@ def decode_status(status: DataFrame, catalog: list[tuple[str, str]]) -> DataFram
 
 def decode_payloads(payloads: DataFrame, catalog: list[tuple[str, str]]) -> DataFrame:
     """Decode the current ok payloads into one row per record with a non-null value."""
-    decoded = decode_status(with_status(current_payloads(payloads, catalog)), catalog)
+    decoded = decode_status(current_status(payloads, catalog), catalog)
     return decoded.drop("fetched_at")
 
 

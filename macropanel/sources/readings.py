@@ -39,6 +39,18 @@ def unknown_entities(readings: DataFrame, economies: DataFrame) -> DataFrame:
     return seen.join(registered_entities(economies), "entity", "left_anti").withColumn("_unknown", F.lit(True))
 
 
+def row_reason(
+    indicator: Column, value: Column, year: Column, start: int = C.WINDOW_START, end: int = C.WINDOW_END
+) -> Column:
+    """Why a reading is unusable whatever its entity is; null if it is not."""
+    unknown_code, _, missing, out_of_window = C.READING_REASONS
+    return (
+        F.when(indicator.isNull(), unknown_code)
+        .when(value.isNull() | F.isnan(value), missing)
+        .when(~F.coalesce(year.between(start, end), F.lit(False)), out_of_window)
+    )
+
+
 def classify_readings(
     readings: DataFrame,
     catalog: list[tuple[str, str]],
@@ -54,13 +66,9 @@ def classify_readings(
     """
     indicator = code_to_indicator(catalog)[normalise_code("code")]
     flagged = readings.withColumn("indicator", indicator).join(unknown_entities(readings, economies), "entity", "left")
-    entity_unknown = F.coalesce(F.col("_unknown"), F.lit(False))
-    unknown_code, unknown_entity, missing, out_of_window = C.READING_REASONS
-    reason = (
-        F.when(F.col("indicator").isNull(), unknown_code)
-        .when(entity_unknown, unknown_entity)
-        .when(F.col("value").isNull() | F.isnan("value"), missing)
-        .when(~F.col("year").between(start, end), out_of_window)
+    entity_unknown = F.col("entity").isNull() | F.coalesce(F.col("_unknown"), F.lit(False))
+    reason = F.when(F.col("indicator").isNotNull() & entity_unknown, C.READING_REASONS[1]).otherwise(
+        row_reason(F.col("indicator"), F.col("value"), F.col("year"), start, end)
     )
     return flagged.withColumn("reason", reason).drop("_unknown")
 
@@ -197,13 +205,13 @@ def late_arrivals(readings: DataFrame, late_days: float = 7.0) -> DataFrame:
     )
 
 
-def reading_coverage(valid: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def reading_coverage(valid: DataFrame, lg_config_k: int = 17) -> DataFrame:
     """Per indicator: exact distinct readings, approximate distinct entity-years and entities.
 
     Copies are dropped by ``reading_id`` first, so the exact count is a plain
     count. The approximate counts are HyperLogLog sketches (``hll_sketch_agg``),
     one compact binary buffer per group and partition, merged across
-    partitions; ``lg_config_k`` 14 gives a relative standard error near 0.8%,
+    partitions; ``lg_config_k`` 17 gives a relative standard error near 0.3%,
     and small sets are counted almost exactly.
     """
     once = readings_dedup(valid.select("reading_id", "indicator", "entity", "year"))

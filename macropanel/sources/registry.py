@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The catalog is a fixed dimension; anything far larger is not a catalog.
-MAX_CATALOG_ROWS = 10_000
+#: Characters that count as white space around a code.
+WHITE_SPACE = " \t\n\r\f\x0b"
 
 
 def economies_current(economies: DataFrame) -> DataFrame:
@@ -35,11 +35,9 @@ def registered_entities(economies: DataFrame) -> DataFrame:
 def catalog_entries(catalog: DataFrame) -> list[tuple[str, str]]:
     """The ``(code, indicator)`` pairs of the catalog, in catalog order of the indicators.
 
-    The catalog is a fixed dimension; collecting it is bounded, and checked.
+    The catalog has one row per panel column, so it is as small as a table is wide.
     """
-    rows = catalog.select("code", "indicator").limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError("indicator catalog is too large to be used as a lookup")
+    rows = catalog.select("code", "indicator").collect()
     return [(r["code"], r["indicator"]) for r in rows]
 
 
@@ -53,4 +51,4 @@ def code_to_indicator(entries: list[tuple[str, str]]) -> Column:
 def normalise_code(code: Column | str) -> Column:
     """Codes are matched trimmed of white space and upper-cased."""
     c = F.col(code) if isinstance(code, str) else code
-    return F.upper(F.trim(c))
+    return F.upper(F.trim(c, F.lit(WHITE_SPACE)))

@@ -53,20 +53,31 @@ def _log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | No
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def _latest_per_key(rows: DataFrame, schema: T.StructType, keys: list[str]) -> DataFrame:
-    values = [c for c in schema.fieldNames() if c not in keys]
-    best = F.max(F.struct("batch_id", *values)).alias("_best")
-    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values])
+def _latest_per_key(rows: DataFrame, schema: T.StructType, keys: list[str], newest: list[str]) -> DataFrame:
+    values = [c for c in schema.fieldNames() if c not in [*keys, *newest]]
+    best = F.max(F.struct(*newest, *values)).alias("_best")
+    return rows.groupBy(*keys).agg(best).select(
+        *[c if c in keys else F.col(f"_best.{c}").alias(c) for c in schema.fieldNames()]
+    )
 
 
 def current_rows(
-    spark: SparkSession, path: str, schema: T.StructType, keys: list[str]
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys: list[str],
+    newest: tuple[str, ...] = ("batch_id",),
 ) -> DataFrame:
-    """Per key, the row from the latest batch of the changelog at ``path``; empty if none.
+    """Per key, the row of the changelog at ``path`` greatest in ``newest``; empty if none.
+
+    That is the latest batch's row by default; rows that carry their own order
+    name its columns, and may then arrive in any order.
 
     Reads the latest committed snapshot (see :func:`compact`), if any, and only
     the batches after it; partition pruning on ``batch_id`` skips the rest.
@@ -81,10 +92,12 @@ def current_rows(
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         snapshot = spark.read.schema(full).parquet(WH.table_version_path(_snapshots(path), "snapshot", upto))
         log = snapshot.unionByName(log.where(F.col("batch_id") > int(upto)))
-    return _latest_per_key(log, schema, keys)
+    return _latest_per_key(log, schema, keys, list(newest))
 
 
-def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> int | None:
+def compact(
+    spark: SparkSession, path: str, schema: T.StructType, keys: list[str], newest: tuple[str, ...] = ("batch_id",)
+) -> int | None:
     """Publish the current rows up to the latest batch as a snapshot; returns that batch id.
 
     Later reads scan one row per key from the snapshot plus the newer batches.
@@ -99,6 +112,6 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str
     upto = log.agg(F.max("batch_id").alias("m")).first()["m"]
     if upto is None:
         return None
-    current = current_rows(spark, path, schema, keys).withColumn("batch_id", F.lit(upto).cast("long"))
+    current = current_rows(spark, path, schema, keys, newest).withColumn("batch_id", F.lit(upto).cast("long"))
     WH.publish(spark, _snapshots(path), {"snapshot": current}, run_id=f"{upto:020d}")
     return int(upto)

@@ -1,11 +1,10 @@
 """Streaming decode of landed service payloads.
 
-Per ``(entity, code)`` the streaming aggregate keeps only the latest fetch
-(greatest ``fetched_at``, then ``payload_id``). Each micro-batch decodes the
-series whose latest fetch changed and writes them, with their status and
-records, to an idempotent changelog; the current observations are the
-records of each series' latest entry, so a later failed or empty fetch
-removes the rows of an earlier good one.
+Each micro-batch decodes its responses one by one and writes their status and
+records to an idempotent changelog; nothing is kept in streaming state. Readers
+take the latest fetch of each ``(entity, code)`` (greatest ``fetched_at``, then
+``payload_id``), so responses may land in any order, and a later failed or empty
+fetch removes the rows of an earlier good one.
 """
 
 from __future__ import annotations
@@ -37,6 +36,7 @@ SERIES_SCHEMA = T.StructType(
     ]
 )
 SERIES_KEYS = ["entity", "code"]
+SERIES_ORDER = ("fetched_at", "payload_id")
 
 
 def start_payload_ingest(
@@ -50,10 +50,9 @@ def start_payload_ingest(
 ) -> StreamingQuery:
     """Start decoding the payload stream at ``source_path`` into ``<sink>/series``."""
     landed = stream_reader(spark, C.PAYLOADS_SCHEMA, source_path, max_files_per_trigger)
-    current = P.current_payloads(landed, catalog)
 
     def decode(batch: DataFrame) -> DataFrame:
-        status = P.with_status(batch)
+        status = P.with_status(P.catalog_payloads(batch, catalog))
         records = F.transform(
             "_records",
             lambda r: F.struct(r["date"].cast("int").alias("year"), r["value"].cast("double").alias("value")),
@@ -69,7 +68,7 @@ def start_payload_ingest(
         )
 
     writer = (
-        current.writeStream.outputMode("update")
+        landed.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint}/series")
         .foreachBatch(batch_writer(f"{sink}/series", decode))
     )
@@ -80,7 +79,7 @@ def start_payload_ingest(
 
 def current_series(spark: SparkSession, sink: str) -> DataFrame:
     """Latest status and records of every series seen so far."""
-    return current_rows(spark, f"{sink}/series", SERIES_SCHEMA, SERIES_KEYS)
+    return current_rows(spark, f"{sink}/series", SERIES_SCHEMA, SERIES_KEYS, SERIES_ORDER)
 
 
 def current_observations(spark: SparkSession, sink: str, catalog: list[tuple[str, str]]) -> DataFrame:

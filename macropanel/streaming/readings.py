@@ -71,11 +71,11 @@ def start_latest_readings(
 
     The current-value query keeps, per (entity, indicator, year), the latest
     reading passing the row-level rules and its count of vintages, and upserts
-    the keys that changed into ``<sink>/latest``, dropping keys of unregistered
-    entities per micro-batch (one row per key, not per reading). The quarantine
-    query classifies each de-duplicated micro-batch, checking entities against
-    the batch's own unknown-entity set, and writes invalid readings with their
-    reason to ``<sink>/quarantine``. Both write idempotently per batch.
+    the keys that changed into ``<sink>/latest``. The quarantine query writes
+    invalid readings of each de-duplicated micro-batch to ``<sink>/quarantine``,
+    with the reason that applies once their entity is registered. Whether it is
+    registered is decided when the tables are read, so an entity may be registered
+    after its readings. Both write idempotently per batch.
     """
     once = feed.dropDuplicates(["reading_id"])
     latest = (
@@ -90,13 +90,16 @@ def start_latest_readings(
     q_latest = _trigger(
         latest.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/latest")
-        .foreachBatch(batch_writer(f"{sink}/latest", lambda batch: R.registered_only(batch, economies))),
+        .foreachBatch(batch_writer(f"{sink}/latest")),
         available_now,
     ).start()
 
     def invalid(batch: DataFrame) -> DataFrame:
         classified = R.classify_readings(batch, catalog, economies)
-        return classified.where(F.col("reason").isNotNull()).select("reading_id", "entity", "code", "year", "reason")
+        other = R.row_reason(F.col("indicator"), F.col("value"), F.col("year"))
+        return classified.where(F.col("reason").isNotNull()).select(
+            "reading_id", "entity", "code", "year", "reason", other.alias("other_reason")
+        )
 
     q_bad = _trigger(
         once.writeStream.outputMode("append")
@@ -107,9 +110,11 @@ def start_latest_readings(
     return [q_latest, q_bad]
 
 
-def current_latest(spark: SparkSession, sink: str) -> DataFrame:
-    """The current values maintained by :func:`start_latest_readings`."""
-    return current_rows(spark, f"{sink}/latest", LATEST_SCHEMA, LATEST_KEYS)
+def current_latest(spark: SparkSession, sink: str, economies: DataFrame) -> DataFrame:
+    """The current values of entities that ``economies`` registers by now."""
+    return R.registered_only(current_rows(spark, f"{sink}/latest", LATEST_SCHEMA, LATEST_KEYS), economies).select(
+        *LATEST_SCHEMA.fieldNames()
+    )
 
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -119,13 +124,22 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("code", T.StringType()),
         T.StructField("year", T.IntegerType()),
         T.StructField("reason", T.StringType()),
+        T.StructField("other_reason", T.StringType()),
     ]
 )
 
 
-def quarantined(spark: SparkSession, sink: str) -> DataFrame:
-    """Invalid readings written by :func:`start_latest_readings`, one row per reading."""
-    return current_rows(spark, f"{sink}/quarantine", QUARANTINE_SCHEMA, ["reading_id"])
+def quarantined(spark: SparkSession, sink: str, economies: DataFrame) -> DataFrame:
+    """Readings that are invalid by now, one row per reading with its reason."""
+    rows = current_rows(spark, f"{sink}/quarantine", QUARANTINE_SCHEMA, ["reading_id"])
+    known = R.registered_entities(economies).withColumn("_known", F.lit(True))
+    registered = (F.col("reason") == C.READING_REASONS[1]) & F.coalesce(F.col("_known"), F.lit(False))
+    reason = F.when(registered, F.col("other_reason")).otherwise(F.col("reason"))
+    return (
+        rows.join(known, "entity", "left")
+        .select("reading_id", "entity", "code", "year", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
 
 
 def start_daily_counts(
@@ -164,7 +178,7 @@ def readings_stream_latest_job(spark: SparkSession, tables_dir: str) -> DataFram
     economies = read_table(spark, tables_dir, "economies")
     for query in start_latest_readings(feed, catalog, economies, sink, checkpoint):
         query.awaitTermination()
-    return current_latest(spark, sink)
+    return current_latest(spark, sink, read_table(spark, tables_dir, "economies"))
 
 
 def arrival_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -171,5 +171,5 @@ def test_distress_outlook_scores_every_entity(spark):
     rows += [("B", 2000, full_row(**{C.DEBT: 40.0}))]
     out = {r["entity"]: r for r in O.debt_distress_outlook(_fact(spark, rows)).collect()}
     assert set(out) == {"A", "B"}
-    assert 0 < out["A"]["distress_probability"] < 1
+    assert out["A"]["distress_probability"] is None  # in distress already
     assert out["B"]["n_history"] == 0 and out["B"]["distress_probability"] == 0.5

@@ -70,7 +70,7 @@ def test_refresh_windows_reuse_the_alignment_partitioning(spark, sf001):
     from macropanel.sources.tables import read_table
 
     catalog = catalog_entries(read_table(spark, sf001, "indicator_catalog"))
-    status = P.with_status(P.current_payloads(read_table(spark, sf001, "api_payloads"), catalog))
+    status = P.current_status(read_table(spark, sf001, "api_payloads"), catalog)
     panel = P.seed_fallback(
         P.align_indicators(P.decode_status(status, catalog)), status,
         read_table(spark, sf001, "wide_panel"), read_table(spark, sf001, "economies"),

@@ -52,6 +52,11 @@ GOOD = '[{"page":1,"pages":1},[{"date":"2011","value":1.5,"unit":""},{"date":"20
         (200, '[{"page":1}, [{"date":"2020Q1","value":null},{"date":"2019","value":2.0}]]', ("ok", 1)),
         (200, '[{"page":1,"pages":2}, [{"date":"2019","value":2.0}]]', ("error", 0)),
         (200, '[{"page":1}, {"date":"2019"}]', ("error", 0)),
+        # Deliberately odd bodies, made up for the test.
+        (200, "\n" + GOOD, ("ok", 1)),
+        (200, GOOD + " trailing", ("error", 0)),
+        (200, '[{"page":1}, [{"date":"2019","value":"NaN"}]]', ("error", 0)),
+        (200, '[{"page":1}, [{"date":"99999999999","value":2.0}]]', ("error", 0)),
     ],
 )
 def test_source_status(spark, status, body, expected):
@@ -105,7 +110,7 @@ def test_seed_fallback_never_mixes_sources(spark):
          (3, "C", "c", "economy", None, None, T0)],
         C.ECONOMIES_SCHEMA,
     )
-    status = P.with_status(P.current_payloads(payloads, CATALOG))
+    status = P.current_status(payloads, CATALOG)
     aligned = P.align_indicators(P.decode_status(status, CATALOG))
     seeded = P.seed_fallback(aligned, status, wide, economies).collect()
     by_entity = {}
@@ -205,3 +210,18 @@ def test_observation_upsert_newer_wins_and_reading_wins_ties(spark):
     )
     got = {r["indicator"]: (r["value"], r["origin"]) for r in upsert_observations(target, source).collect()}
     assert got == {"x": (2.0, "reading"), "y": (1.0, "payload"), "z": (1.0, "payload"), "w": (5.0, "reading")}
+
+
+def test_readings_need_a_known_code_an_entity_and_a_year(spark):
+    from macropanel.sources import readings as R
+
+    at = datetime(2024, 1, 1)
+    rows = [
+        (1, "A", "\tcpi.code\n", 2010, 1.0, at, at, "bulk", None),
+        (2, None, "CPI.CODE", 2010, 1.0, at, at, "bulk", None),
+        (3, "A", "CPI.CODE", None, 1.0, at, at, "bulk", None),
+    ]
+    economies = spark.createDataFrame([(1, "A", "a", "economy", None, None, at)], C.ECONOMIES_SCHEMA)
+    classified = R.classify_readings(spark.createDataFrame(rows, C.READINGS_SCHEMA), CATALOG, economies)
+    reasons = {r["reading_id"]: r["reason"] for r in classified.collect()}
+    assert reasons == {1: None, 2: C.READING_REASONS[1], 3: C.READING_REASONS[3]}

@@ -61,18 +61,25 @@ def test_latest_readings_stream_survives_restart(spark):
     _write(_readings(spark, PART1), src, "part1")
     for q in SR.start_latest_readings(SR.read_feed(spark, src), CATALOG, _economies(spark), out, f"{out}/ck"):
         q.awaitTermination()
-    first = sorted(tuple(r) for r in SR.current_latest(spark, out).collect())
+    first = sorted(tuple(r) for r in SR.current_latest(spark, out, _economies(spark)).collect())
     assert first == _batch_latest(spark, PART1)
 
     _write(_readings(spark, PART2), src, "part2")
     _write(_readings(spark, PART3), src, "part3")
     for q in SR.start_latest_readings(SR.read_feed(spark, src, 1), CATALOG, _economies(spark), out, f"{out}/ck"):
         q.awaitTermination()
-    final = sorted(tuple(r) for r in SR.current_latest(spark, out).collect())
+    final = sorted(tuple(r) for r in SR.current_latest(spark, out, _economies(spark)).collect())
     assert final == _batch_latest(spark, PART1 + PART2 + PART3)
-    assert {r["reading_id"]: r["reason"] for r in SR.quarantined(spark, out).collect()} == {
+    assert {r["reading_id"]: r["reason"] for r in SR.quarantined(spark, out, _economies(spark)).collect()} == {
         5: "unknown_code", 6: "unknown_entity", 8: "missing_value"}
 
+    # Entity Q is registered only now: its reading counts without arriving again.
+    later = _economies(spark).union(spark.createDataFrame([(2, "Q", "q", "economy", None, None, T0)], C.ECONOMIES_SCHEMA))
+    classified = R.classify_readings(_readings(spark, PART1 + PART2 + PART3), CATALOG, later)
+    expected = sorted(tuple(r) for r in R.latest_readings(R.valid_readings(classified)).collect())
+    assert sorted(tuple(r) for r in SR.current_latest(spark, out, later).collect()) == expected
+    assert {r["reading_id"] for r in SR.quarantined(spark, out, later).collect()} == {5, 8}
+
 
 def test_daily_counts_stream_counts_each_reading_once(spark):
     src = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
@@ -148,9 +155,9 @@ def test_compaction_keeps_current_values(spark):
     for q in SR.start_latest_readings(SR.read_feed(spark, src), CATALOG, _economies(spark), out, f"{out}/ck"):
         q.awaitTermination()
     assert compact(spark, f"{out}/latest", SR.LATEST_SCHEMA, SR.LATEST_KEYS) is not None
-    assert sorted(tuple(r) for r in SR.current_latest(spark, out).collect()) == _batch_latest(spark, PART1 + PART2)
+    assert sorted(tuple(r) for r in SR.current_latest(spark, out, _economies(spark)).collect()) == _batch_latest(spark, PART1 + PART2)
     _write(_readings(spark, PART3), src, "part3")
     for q in SR.start_latest_readings(SR.read_feed(spark, src), CATALOG, _economies(spark), out, f"{out}/ck"):
         q.awaitTermination()
-    final = sorted(tuple(r) for r in SR.current_latest(spark, out).collect())
+    final = sorted(tuple(r) for r in SR.current_latest(spark, out, _economies(spark)).collect())
     assert final == _batch_latest(spark, PART1 + PART2 + PART3)
