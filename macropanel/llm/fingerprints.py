@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType
 from macropanel.llm.hamming import block_keys, distance
 from macropanel.llm.text import LOWER, RollingHash, find_words, gram_hashes, text_blocks
 
+BYTE_BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.float64)
 #: Documents are put in order in ranges of about this many rows.
 RANGE_ROWS = 5_000
 
@@ -41,10 +42,11 @@ def term_fingerprints(texts: pa.Array) -> np.ndarray:
         size = len(offsets) - 1
         values = np.zeros(size, np.uint64)
         total = np.bincount(owner, weights, size)
-        for bit in range(64):
-            set_bit = (terms >> np.uint64(bit)) & np.uint64(1)
-            votes = np.bincount(owner, weights * set_bit, size)
-            values |= (2 * votes > total).astype(np.uint64) << np.uint64(bit)
+        for at in range(0, 64, 8):  # weights by the value of each hash byte, then by its bits
+            byte = ((terms >> np.uint64(at)) & np.uint64(255)).astype(np.int64)
+            votes = np.bincount(owner * 256 + byte, weights, size * 256).reshape(size, 256) @ BYTE_BITS
+            for bit in range(8):
+                values |= (2 * votes[:, bit] > total).astype(np.uint64) << np.uint64(at + bit)
         parts.append(values)
     return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
 
