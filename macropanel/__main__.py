@@ -4,7 +4,8 @@
     python -m macropanel --list
 
 ``<job>`` is any function of ``macropanel.jobs`` taking ``(spark, tables_dir)``
-or one of the streaming jobs; the result replaces ``<output_dir>``.
+or one of the streaming jobs; the result replaces ``<output_dir>``. Jobs that have
+run parameters take them as options, for example ``--run-time 2026-07-01T06:00:00+00:00``.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import datetime, timezone
 
 from macropanel import jobs
 from macropanel.streaming import payloads as stream_payloads
@@ -30,12 +32,23 @@ def available_jobs() -> dict:
     return dict(sorted(found.items()))
 
 
+def moment(text: str) -> datetime:
+    """An ISO 8601 time; without an offset it is in UTC."""
+    value = datetime.fromisoformat(text)
+    return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
+
+
+PARAMETERS = {"source_label": str, "run_time": moment, "as_of": moment, "base_url": str, "partitions": int}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="macropanel", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output_dir", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    for name, kind in PARAMETERS.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", type=kind, help="run parameter of the jobs that have it")
     args = parser.parse_args(argv)
     registry = available_jobs()
     if args.list or not args.job:
@@ -45,10 +58,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.tables_dir or not args.output_dir:
         parser.error("give a known job, a tables folder and an output folder")
+    given = {name: getattr(args, name) for name in PARAMETERS if getattr(args, name) is not None}
+    if unknown := sorted(given.keys() - inspect.signature(registry[args.job]).parameters.keys()):
+        parser.error(f"{args.job} has no parameter {', '.join(unknown)}")
     from macropanel.session import build_session
 
     spark = build_session(app_name=f"macropanel-{args.job}")
-    registry[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.output_dir)
+    registry[args.job](spark, args.tables_dir, **given).write.mode("overwrite").parquet(args.output_dir)
     return 0
 
 

@@ -7,7 +7,9 @@ under the session's warehouse root, in a folder of their own per input folder;
 streaming jobs keep their checkpoints, and the tables they maintain, under
 ``spark.checkpoint.dir``.
 
-Lineage parameters default to ``catalog.DEFAULT_SOURCE_LABEL`` and
+Run parameters are keyword arguments: ``source_label`` and ``run_time`` stamp the
+rows of loads, ``as_of`` names the moment a past state is wanted for, and
+``base_url`` the indicator service. The first two default to ``catalog.DEFAULT_SOURCE_LABEL`` and
 ``catalog.DEFAULT_RUN_TIME`` so that reruns over the same inputs are identical.
 """
 
@@ -32,12 +34,19 @@ from macropanel.sources.tables import read_table
 
 DEFAULT_BASE_URL = "https://stats.example.invalid/v2/area"
 DEFAULT_AS_OF = datetime(2023, 1, 1, tzinfo=timezone.utc)
+DEFAULT_REFETCH_TIME = datetime(2026, 7, 1, tzinfo=timezone.utc)
 DEFAULT_LATER = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
-def _fact(spark: SparkSession, d: str, sequence: bool = False) -> DataFrame:
+def _fact(
+    spark: SparkSession,
+    d: str,
+    sequence: bool = False,
+    source_label: str = C.DEFAULT_SOURCE_LABEL,
+    run_time: datetime = C.DEFAULT_RUN_TIME,
+) -> DataFrame:
     panel, lookup = read_table(spark, d, "wide_panel"), read_table(spark, d, "debt_lookup")
-    return TR.transform_panel(panel, lookup, with_sequence=sequence)
+    return TR.transform_panel(panel, lookup, source_label, run_time, with_sequence=sequence)
 
 
 def _window_panel(spark: SparkSession, d: str) -> DataFrame:
@@ -85,9 +94,14 @@ def _seeded(spark: SparkSession, d: str) -> DataFrame:
 # Fact table and its transform steps.
 
 
-def transform_panel(spark: SparkSession, d: str) -> DataFrame:
+def transform_panel(
+    spark: SparkSession,
+    d: str,
+    source_label: str = C.DEFAULT_SOURCE_LABEL,
+    run_time: datetime = C.DEFAULT_RUN_TIME,
+) -> DataFrame:
     """The 16-column fact table built from the wide panel and the debt lookup."""
-    return _fact(spark, d)
+    return _fact(spark, d, False, source_label, run_time)
 
 
 def gap_fill(spark: SparkSession, d: str) -> DataFrame:
@@ -115,10 +129,15 @@ def real_gdp_proxy(spark: SparkSession, d: str) -> DataFrame:
     return _fact(spark, d).select("entity", "year", C.GROWTH, C.INFLATION, "real_gdp_proxy")
 
 
-def lineage_stamp(spark: SparkSession, d: str) -> DataFrame:
+def lineage_stamp(
+    spark: SparkSession,
+    d: str,
+    source_label: str = C.DEFAULT_SOURCE_LABEL,
+    run_time: datetime = C.DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Window rows stamped with the run's source label, load time and its text."""
     rows = TR.analysis_window(read_table(spark, d, "wide_panel")).select("entity", "year")
-    return TR.lineage_stamp(rows, C.DEFAULT_SOURCE_LABEL, C.DEFAULT_RUN_TIME)
+    return TR.lineage_stamp(rows, source_label, run_time)
 
 
 def lookup_fallback(spark: SparkSession, d: str) -> DataFrame:
@@ -291,20 +310,35 @@ def quality_report(spark: SparkSession, d: str) -> DataFrame:
 # Warehouse loads and exports.
 
 
-def gated_load(spark: SparkSession, d: str) -> DataFrame:
+def gated_load(
+    spark: SparkSession,
+    d: str,
+    source_label: str = C.DEFAULT_SOURCE_LABEL,
+    run_time: datetime = C.DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Publish the three tables only if every check passes; one row with the verdict."""
-    result = PL.gated_load(spark, _fact(spark, d, True), job_folder(spark, "gated_load", d))
+    result = PL.gated_load(spark, _fact(spark, d, True, source_label, run_time), job_folder(spark, "gated_load", d))
     return result.summary(spark)
 
 
-def quarantine_load(spark: SparkSession, d: str) -> DataFrame:
+def quarantine_load(
+    spark: SparkSession,
+    d: str,
+    source_label: str = C.DEFAULT_SOURCE_LABEL,
+    run_time: datetime = C.DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Load passing entities and hold back failing ones with the names of their failed checks."""
-    return PL.quarantine_load(spark, _fact(spark, d, True), job_folder(spark, "quarantine_load", d))
+    return PL.quarantine_load(spark, _fact(spark, d, True, source_label, run_time), job_folder(spark, "quarantine_load", d))
 
 
-def load_fact(spark: SparkSession, d: str) -> DataFrame:
+def load_fact(
+    spark: SparkSession,
+    d: str,
+    source_label: str = C.DEFAULT_SOURCE_LABEL,
+    run_time: datetime = C.DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Replace the fact table as a whole; returns the rows written."""
-    return PL.load_fact(spark, _fact(spark, d), job_folder(spark, "load_fact", d))
+    return PL.load_fact(spark, _fact(spark, d, False, source_label, run_time), job_folder(spark, "load_fact", d))
 
 
 def macro_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -377,9 +411,9 @@ def revision_summary(spark: SparkSession, d: str) -> DataFrame:
     return R.registered_only(summary, read_table(spark, d, "economies"))
 
 
-def panel_as_of(spark: SparkSession, d: str) -> DataFrame:
-    """The wide panel as it was known on 2023-01-01."""
-    return R.panel_as_of(_usable_readings(spark, d), DEFAULT_AS_OF, read_table(spark, d, "economies"))
+def panel_as_of(spark: SparkSession, d: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The wide panel as it was known at ``as_of``, by default 2023-01-01."""
+    return R.panel_as_of(_usable_readings(spark, d), as_of, read_table(spark, d, "economies"))
 
 
 def panel_vintage_diff(spark: SparkSession, d: str) -> DataFrame:
@@ -388,6 +422,19 @@ def panel_vintage_diff(spark: SparkSession, d: str) -> DataFrame:
     return R.registered_only(diff, read_table(spark, d, "economies"))
 
 
+def value_history_load(spark: SparkSession, d: str) -> DataFrame:
+    """Replace the history of every published value and its known period; returns the rows written."""
+    history = R.value_history(_usable_readings(spark, d), read_table(spark, d, "economies"))
+    folder = job_folder(spark, "value_history_load", d)
+    run_id = WH.publish(spark, folder, {"value_history": history})
+    return WH.read_version(spark, folder, "value_history", run_id)
+
+
+def classification_revisions(spark: SparkSession, d: str) -> DataFrame:
+    """Revisions that moved a published year into another inflation band or debt class."""
+    return R.classification_revisions(R.value_history(_usable_readings(spark, d), read_table(spark, d, "economies")))
+
+
 def late_arrivals(spark: SparkSession, d: str) -> DataFrame:
     """Per source, readings, late readings and the worst delay in days."""
     return R.late_arrivals(read_table(spark, d, "indicator_readings"))
@@ -403,10 +450,15 @@ def source_reconciliation(spark: SparkSession, d: str) -> DataFrame:
     return R.reconcile_sources(read_table(spark, d, "wide_panel"), _latest(spark, d))
 
 
-def readings_fact_refresh(spark: SparkSession, d: str) -> DataFrame:
+def readings_fact_refresh(
+    spark: SparkSession,
+    d: str,
+    source_label: str = C.DEFAULT_SOURCE_LABEL,
+    run_time: datetime = C.DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Fact table from the latest feed values, published only if every check passes."""
     panel = R.panel_as_of(_usable_readings(spark, d), None, read_table(spark, d, "economies"))
-    fact = TR.transform_panel(panel, read_table(spark, d, "debt_lookup"), with_sequence=True)
+    fact = TR.transform_panel(panel, read_table(spark, d, "debt_lookup"), source_label, run_time, with_sequence=True)
     return PL.gated_load(spark, fact, job_folder(spark, "readings_fact_refresh", d)).rows
 
 
@@ -425,9 +477,50 @@ def observation_upsert(spark: SparkSession, d: str) -> DataFrame:
 # Service payloads.
 
 
-def request_manifest(spark: SparkSession, d: str) -> DataFrame:
+def request_manifest(spark: SparkSession, d: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """One service request per registered entity and catalog indicator, with its URL."""
-    return P.request_manifest(read_table(spark, d, "economies"), _catalog(spark, d), DEFAULT_BASE_URL)
+    return P.request_manifest(read_table(spark, d, "economies"), _catalog(spark, d), base_url)
+
+
+def refetch_manifest(
+    spark: SparkSession, d: str, base_url: str = DEFAULT_BASE_URL, as_of: datetime = DEFAULT_REFETCH_TIME
+) -> DataFrame:
+    """Requests worth sending again: never fetched, failed, or fetched over a year before ``as_of``."""
+    manifest = request_manifest(spark, d, base_url)
+    return P.refetch_manifest(manifest, read_table(spark, d, "api_payloads"), _catalog(spark, d), as_of)
+
+
+def fetch_payloads(
+    spark: SparkSession, d: str, base_url: str = DEFAULT_BASE_URL, partitions: int | None = None
+) -> DataFrame:
+    """Request every series from the service over HTTP, land the raw answers and return them."""
+    fetched = P.fetch_payloads(request_manifest(spark, d, base_url), partitions=partitions)
+    return P.land_payloads(spark, fetched, job_folder(spark, "fetch_payloads", d))
+
+
+def service_refresh_run(
+    spark: SparkSession,
+    d: str,
+    base_url: str = DEFAULT_BASE_URL,
+    source_label: str = C.DEFAULT_SOURCE_LABEL,
+    run_time: datetime = C.DEFAULT_RUN_TIME,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Whole run from the service over HTTP to the warehouse; returns the fact rows that were checked."""
+    result = PL.service_refresh(
+        spark,
+        request_manifest(spark, d, base_url),
+        _catalog(spark, d),
+        read_table(spark, d, "wide_panel"),
+        read_table(spark, d, "debt_lookup"),
+        read_table(spark, d, "economies"),
+        job_folder(spark, "service_refresh_run", d),
+        P.http_transport,
+        source_label,
+        run_time,
+        partitions,
+    )
+    return result.load.rows
 
 
 def source_status(spark: SparkSession, d: str) -> DataFrame:
@@ -461,7 +554,7 @@ def fetch_failure_summary(spark: SparkSession, d: str) -> DataFrame:
     return P.fetch_failure_summary(read_table(spark, d, "api_payloads"), status, _catalog(spark, d))
 
 
-def _refresh(spark: SparkSession, d: str, job: str) -> PL.RefreshResult:
+def _refresh(spark: SparkSession, d: str, job: str, **lineage: str | datetime) -> PL.RefreshResult:
     return PL.full_refresh(
         spark,
         read_table(spark, d, "api_payloads"),
@@ -470,12 +563,18 @@ def _refresh(spark: SparkSession, d: str, job: str) -> PL.RefreshResult:
         read_table(spark, d, "debt_lookup"),
         read_table(spark, d, "economies"),
         job_folder(spark, job, d),
+        **lineage,
     )
 
 
-def full_refresh_run(spark: SparkSession, d: str) -> DataFrame:
+def full_refresh_run(
+    spark: SparkSession,
+    d: str,
+    source_label: str = C.DEFAULT_SOURCE_LABEL,
+    run_time: datetime = C.DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Whole refresh; returns the fact rows that were checked (and written when all checks pass)."""
-    return _refresh(spark, d, "full_refresh_run").load.rows
+    return _refresh(spark, d, "full_refresh_run", source_label=source_label, run_time=run_time).load.rows
 
 
 def stage_counts(spark: SparkSession, d: str) -> DataFrame:

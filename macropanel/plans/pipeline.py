@@ -9,6 +9,7 @@ all tables of a run at once (see ``macropanel.sources.warehouse``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -229,3 +230,26 @@ def full_refresh(
     WH.publish(spark, warehouse, {STAGE_COUNTS_TABLE: stage_counts(panel, load.rows, status_table)}, run_id)
     stages = WH.read_version(spark, warehouse, STAGE_COUNTS_TABLE, run_id)
     return RefreshResult(load, status_table, stages)
+
+
+def service_refresh(
+    spark: SparkSession,
+    manifest: DataFrame,
+    catalog_entries: list[tuple[str, str]],
+    wide_panel: DataFrame,
+    debt_lookup: DataFrame,
+    economies: DataFrame,
+    warehouse: str,
+    transport_factory: Callable,
+    source_label: str = C.DEFAULT_SOURCE_LABEL,
+    run_time: datetime = C.DEFAULT_RUN_TIME,
+    partitions: int | None = None,
+) -> RefreshResult:
+    """Request every manifest row once, land all answers, then run :func:`full_refresh` on what was landed."""
+    from macropanel.sources import payloads as P
+
+    fetched = P.fetch_payloads(manifest, transport_factory, partitions, fetched_at=run_time)
+    landed = P.land_payloads(spark, fetched, warehouse)
+    return full_refresh(
+        spark, landed, catalog_entries, wide_panel, debt_lookup, economies, warehouse, source_label, run_time
+    )

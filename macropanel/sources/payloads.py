@@ -11,20 +11,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from macropanel import catalog as C
+from macropanel.sources import warehouse as WH
 from macropanel.sources.registry import code_to_indicator, registered_entities
 
 RECORD_SCHEMA = "struct<date:string,value:string>"
 
-# A transport takes a URL and returns (http_status or None, body or None, error text or None).
-Transport = Callable[[str], tuple]
+LANDED_TABLE = "api_payloads"
+
+# A transport takes a request (the manifest row, as a dict with its "url") and returns
+# (http_status or None, body or None, error text or None).
+Transport = Callable[[dict], tuple]
 
 
 def request_manifest(
@@ -59,9 +63,9 @@ def http_transport(timeout: float = 15.0) -> Transport:
     import urllib.error
     import urllib.request
 
-    def get(url: str) -> tuple:
+    def get(request: dict) -> tuple:
         try:
-            with urllib.request.urlopen(url, timeout=timeout) as response:
+            with urllib.request.urlopen(request["url"], timeout=timeout) as response:
                 return response.status, response.read().decode("utf-8", "replace"), None
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace"), str(err)
@@ -89,30 +93,31 @@ def fetch_payloads(
     transport_factory: Callable[[], Transport] = http_transport,
     partitions: int | None = None,
     threads_per_task: int = 8,
+    fetched_at: datetime | None = None,
 ) -> DataFrame:
     """Fetch every manifest request in parallel tasks and return api_payloads rows.
 
     Requests are spread over ``partitions`` tasks; each task opens its own
     transport and runs ``threads_per_task`` requests at a time, since the work
-    is waiting on the network. Land the result (write it) before using it
-    twice, or every action fetches again.
+    is waiting on the network. Answers are stamped with ``fetched_at``, or with
+    the moment each arrived. Every action on the result fetches again: use
+    :func:`land_payloads` to fetch once and keep the answers.
     """
-    requests = manifest.select("entity", "code", F.col("url").alias("request_url"))
-    if partitions:
-        requests = requests.repartition(partitions)
+    requests = manifest.repartition(partitions) if partitions else manifest
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = transport_factory()
 
-        def timed(url: str) -> tuple:
-            result = get(url)
-            return datetime.now(timezone.utc), result
+        def timed(request: dict) -> tuple:
+            result = get(request)
+            return fetched_at or datetime.now(timezone.utc), result
 
         with ThreadPoolExecutor(max_workers=threads_per_task) as pool:
             for batch in batches:
-                answered = list(pool.map(timed, batch["request_url"].tolist()))
+                answered = list(pool.map(timed, batch.to_dict("records")))
                 results = [r for _, r in answered]
-                out = batch.copy()
+                out = batch[["entity", "code"]].copy()
+                out["request_url"] = batch["url"]
                 out["fetched_at"] = pd.to_datetime([t for t, _ in answered], utc=True)
                 out["http_status"] = pd.array([r[0] for r in results], dtype="Int32")
                 out["body"] = [r[1] for r in results]
@@ -121,7 +126,54 @@ def fetch_payloads(
 
     landed = requests.mapInPandas(fetch, FETCH_SCHEMA)
     payload_id = F.xxhash64("entity", "code", "request_url", "fetched_at")
-    return landed.select(payload_id.alias("payload_id"), *FETCH_SCHEMA.fieldNames())
+    return landed.withColumn("payload_id", payload_id).select(*C.PAYLOADS_SCHEMA.fieldNames())
+
+
+def land_payloads(spark: SparkSession, fetched: DataFrame, warehouse: str) -> DataFrame:
+    """Write fetched answers as a new version of the warehouse's raw payload table; returns what was written."""
+    run_id = WH.publish(spark, warehouse, {LANDED_TABLE: fetched})
+    return WH.read_version(spark, warehouse, LANDED_TABLE, run_id)
+
+
+def refetch_manifest(
+    manifest: DataFrame,
+    payloads: DataFrame,
+    catalog: list[tuple[str, str]],
+    as_of: datetime,
+    max_age: timedelta = timedelta(days=365),
+) -> DataFrame:
+    """The requests worth sending again, each with its reason.
+
+    never_fetched: nothing landed. failed: the current payload is unusable.
+    stale: it was fetched more than ``max_age`` before ``as_of``. An empty series
+    that was fetched recently is left alone.
+    """
+    seen = (
+        with_status(catalog_payloads(payloads, catalog))
+        .groupBy("entity", "code")
+        .agg(
+            F.max(F.struct("fetched_at", "payload_id", "status")).alias("_current"),
+            F.count(F.lit(1)).alias("n_attempts"),
+        )
+    )
+    reason = (
+        F.when(F.col("n_attempts").isNull(), "never_fetched")
+        .when(F.col("_current.status") == C.STATUS_ERROR, "failed")
+        .when(F.col("_current.fetched_at") < F.lit(as_of - max_age), "stale")
+    )
+    return (
+        manifest.join(seen, ["entity", "code"], "left")
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .select(
+            "entity",
+            "code",
+            "url",
+            "reason",
+            F.coalesce("n_attempts", F.lit(0)).cast("long").alias("n_attempts"),
+            F.col("_current.fetched_at").alias("last_fetched_at"),
+        )
+    )
 
 
 def catalog_payloads(payloads: DataFrame, catalog: list[tuple[str, str]]) -> DataFrame:

@@ -112,3 +112,17 @@ SELECT e.entity, c.code, c.indicator,
     || '?format=json&date=2000:2023&per_page=100' AS url
 FROM (SELECT DISTINCT entity FROM economies) e, indicator_catalog c
 """
+
+REFETCH_MANIFEST_SQL = f"""
+WITH attempts AS (SELECT entity, code, count(*) AS n FROM api_payloads GROUP BY entity, code),
+looked_up AS (
+  SELECT m.entity, m.code, m.url, s.fetched_at, coalesce(a.n, 0) AS n_attempts,
+    CASE WHEN a.n IS NULL THEN 'never_fetched'
+         WHEN s.status = 'error' THEN 'failed'
+         WHEN s.fetched_at < TIMESTAMP '2026-07-01' - INTERVAL 365 DAY THEN 'stale' END AS reason
+  FROM ({REQUEST_MANIFEST_SQL}) m
+  LEFT JOIN attempts a ON m.entity = a.entity AND m.code = a.code
+  LEFT JOIN ({SOURCE_STATUS_SQL}) s ON m.entity = s.entity AND m.code = s.code
+)
+SELECT entity, code, url, reason, n_attempts, fetched_at AS last_fetched_at FROM looked_up WHERE reason IS NOT NULL
+"""

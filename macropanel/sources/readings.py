@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macropanel import catalog as C
+from macropanel.functions import labels as L
 from macropanel.functions.rounding import nan_to_null, r2
 from macropanel.sources.registry import code_to_indicator, normalise_code, registered_entities
 
@@ -250,3 +251,56 @@ def reconcile_sources(wide_panel: DataFrame, latest: DataFrame) -> DataFrame:
         F.count_if(r2("bulk_value") == r2("feed_value")).alias("n_equal"),
         F.max(F.abs(F.col("bulk_value") - F.col("feed_value"))).alias("max_abs_diff"),
     )
+
+
+def value_history(usable: DataFrame, economies: DataFrame) -> DataFrame:
+    """Every published value with the period in which it was the known one.
+
+    Of several readings of one vintage the last received counts, and a reading that
+    repeats the value before it starts no new period. ``known_to`` is null on the
+    current value. Copies fold in the first aggregate, before the windows.
+    """
+    keys = ["entity", "indicator", "year"]
+    published = usable.groupBy(*keys, F.col("vintage").alias("known_from")).agg(
+        F.max(F.struct("received_at", "reading_id", "value")).alias("_last")
+    )
+    rows = registered_only(published, economies).withColumn("value", F.col("_last.value"))
+    order = Window.partitionBy(*keys).orderBy("known_from")
+    changed = rows.withColumn("_before", F.lag("value").over(order)).where(~F.col("value").eqNullSafe(F.col("_before")))
+    return changed.select(
+        *keys,
+        "known_from",
+        F.lead("known_from").over(order).alias("known_to"),
+        "value",
+        F.row_number().over(order).alias("revision"),
+    )
+
+
+def classification_revisions(history: DataFrame) -> DataFrame:
+    """Revisions that moved a published year into another inflation band or debt class.
+
+    Labels are those of the values rounded to two decimals; a first publication moves nothing.
+    """
+
+    def label(value: str) -> Column:
+        debt = F.col("indicator") == C.DEBT
+        return F.when(debt, L.debt_sustainability(r2(value))).otherwise(L.inflation_band(r2(value)))
+
+    order = Window.partitionBy("entity", "indicator", "year").orderBy("known_from")
+    steps = history.where(F.col("indicator").isin(C.INFLATION, C.DEBT)).withColumn(
+        "old_value", F.lag("value").over(order)
+    )
+    return (
+        steps.where(F.col("old_value").isNotNull())
+        .select(
+            "entity",
+            "indicator",
+            "year",
+            F.col("known_from").alias("revised_at"),
+            "old_value",
+            F.col("value").alias("new_value"),
+            label("old_value").alias("old_label"),
+            label("value").alias("new_label"),
+        )
+        .where(F.col("old_label") != F.col("new_label"))
+    )

@@ -102,3 +102,38 @@ WHERE b.entity IS NULL OR b.value <> a.value
 
 
 PANEL_VINTAGE_DIFF_SQL = vintage_diff_sql()
+
+VALUE_HISTORY_SQL = f"""
+WITH published AS (
+  SELECT entity, indicator, year, vintage, arg_max(value, (received_at, reading_id)) AS value
+  FROM {_VALID} v GROUP BY entity, indicator, year, vintage
+),
+changed AS (
+  SELECT * FROM (SELECT *, lag(value) OVER k AS before FROM published
+                 WINDOW k AS (PARTITION BY entity, indicator, year ORDER BY vintage))
+  WHERE before IS NULL OR value <> before
+)
+SELECT entity, indicator, year, vintage AS known_from, lead(vintage) OVER k AS known_to, value,
+       CAST(row_number() OVER k AS INTEGER) AS revision
+FROM changed WINDOW k AS (PARTITION BY entity, indicator, year ORDER BY vintage)
+"""
+
+
+def _label_sql(value: str) -> str:
+    x = f"(round_even({value} * 100, 0) / 100)"
+    return f"""CASE WHEN indicator = '{C.INFLATION}' THEN
+    CASE WHEN {x} <= 5 THEN 'Low (<5%)' WHEN {x} <= 10 THEN 'Moderate (5-10%)'
+         WHEN {x} <= 20 THEN 'High (10-20%)' ELSE 'Very High (>20%)' END
+  ELSE CASE WHEN {x} < 60 THEN 'Sustainable (<60%)' WHEN {x} < 90 THEN 'Warning (60-90%)'
+            ELSE 'Distress (>90%)' END END"""
+
+
+CLASSIFICATION_REVISIONS_SQL = f"""
+SELECT * FROM (
+  SELECT entity, indicator, year, known_from AS revised_at, old_value, value AS new_value,
+    {_label_sql("old_value")} AS old_label, {_label_sql("value")} AS new_label
+  FROM (SELECT *, lag(value) OVER (PARTITION BY entity, indicator, year ORDER BY known_from) AS old_value
+        FROM ({VALUE_HISTORY_SQL}))
+  WHERE old_value IS NOT NULL AND indicator IN ('{C.INFLATION}', '{C.DEBT}')
+) WHERE old_label <> new_label
+"""

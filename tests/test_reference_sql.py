@@ -70,6 +70,9 @@ CASES = [
     (jobs.align_indicators, PS.ALIGN_INDICATORS_SQL),
     (jobs.seed_fallback, PS.SEED_FALLBACK_SQL),
     (jobs.indicator_coverage, PS.INDICATOR_COVERAGE_SQL),
+    (jobs.value_history_load, RS.VALUE_HISTORY_SQL),
+    (jobs.classification_revisions, RS.CLASSIFICATION_REVISIONS_SQL),
+    (jobs.refetch_manifest, PS.REFETCH_MANIFEST_SQL),
     (jobs.fetch_failure_summary, PS.FETCH_FAILURE_SUMMARY_SQL),
     (jobs.readings_fact_refresh, PLS.READINGS_FACT_REFRESH_SQL),
     (jobs.full_refresh_run, PLS.FULL_REFRESH_RUN_SQL),

@@ -6,6 +6,7 @@ The response bodies below are made up for the tests, including the broken ones.
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from macropanel import catalog as C
 from macropanel.sources import payloads as P
@@ -129,21 +130,30 @@ def test_request_manifest_one_row_per_entity_and_code(spark):
     assert rows[0]["url"].endswith("?format=json&date=2000:2023&per_page=100")
 
 
-def test_fetch_lands_rows_through_an_injected_transport(spark):
+def test_fetch_lands_rows_once_through_an_injected_transport(spark, tmp_path):
     economies = spark.createDataFrame([(1, "A", "a", "economy", None, None, T0)], C.ECONOMIES_SCHEMA)
     manifest = P.request_manifest(economies, CATALOG, "https://svc.invalid/v1")
+    asked = tmp_path / "asked"
+    asked.mkdir()
+    folder = str(asked)
 
     def factory():
-        def get(url):
-            return (200, GOOD, None) if "CPI.CODE" in url else (503, None, "unavailable")
+        def get(request):
+            with open(f"{folder}/{request['code']}", "a") as log:
+                log.write("x")
+            return (200, GOOD, None) if request["code"] == "CPI.CODE" else (503, None, "unavailable")
 
         return get
 
-    landed = P.fetch_payloads(manifest, factory, partitions=3)
+    fetched = P.fetch_payloads(manifest, factory, partitions=3, fetched_at=T0)
+    landed = P.land_payloads(spark, fetched, str(tmp_path / "warehouse"))
     rows = landed.collect()
+    assert landed.columns == C.PAYLOADS_SCHEMA.fieldNames()
     assert len(rows) == 8 and len({r["payload_id"] for r in rows}) == 8
+    assert landed.where(F.col("fetched_at") == F.lit(T0)).count() == 8
     status = {r["code"]: r["status"] for r in P.source_status(landed, CATALOG).collect()}
     assert status["CPI.CODE"] == "ok" and status["GDP.CODE"] == "error"
+    assert [f.read_text() for f in asked.iterdir()] == ["x"] * 8
 
 
 def _readings(spark, rows):
