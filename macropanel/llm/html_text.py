@@ -4,10 +4,12 @@ A page becomes a tree of its block elements; inline markup belongs to the block
 around it. Elements that never hold an article (menus, headers, footers, sidebars,
 notices, adverts, forms, scripts, reader comments) are left out by their tag, role,
 class or id. Every node's density is its number of characters per tag, lowered by the
-share that stands in links. The densities of a node's children are summed, and the
-subtree with the largest sum holds the main text. Its neighbours on the way up to the
-body belong to it as well if they are at least as dense as the thinnest node on that
-path, so an article in several sections stays whole.
+share that stands in links. The densities of a node's children and of its own runs of
+text are summed, and the subtree with the largest sum holds the main text. Its
+neighbours on the way up to the body belong to it as well if they are at least as dense
+as the thinnest node on that path, so an article in several sections stays whole; so do
+headings right before such a part. The body is the main text only where no block in it
+holds most of the text outside links; link lists in it are then left out.
 
 Character references are decoded, white space within a block becomes one space, and
 blocks are joined by one line break. A page without text, a null one too, gives an
@@ -50,9 +52,16 @@ CLOSES = {tag: {tag} for tag in ("li", "p", "option")} | {
     "td": {"td", "th"},
     "th": {"td", "th"},
 }
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 HOLDERS = frozenset("ul ol dl table tbody thead tfoot html".split())
 
 
+class LinkText(str):
+    """A piece of text inside a link."""
+
+    __slots__ = ()
+
+
 class Node:
     """A block element: its text runs and child nodes in page order, with sizes of the subtree."""
 
@@ -133,13 +142,43 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.skipped:
             return
-        self.at.parts.append(data)
+        self.at.parts.append(LinkText(data) if self.link else data)
         size = len(data) - data.count(" ")
         self.at.chars += size
         if self.link:
             self.at.links += size
 
 
+def _runs(node: Node) -> list[Node]:
+    """The parts of a node as nodes: each run of text between its children becomes a paragraph."""
+    found, run = [], None
+    for part in node.parts:
+        if isinstance(part, Node):
+            found.append(part)
+            run = None
+            continue
+        if run is None:
+            run = Node("p", node)
+            found.append(run)
+        size = len(part) - part.count(" ")
+        run.parts.append(part)
+        run.chars += size
+        if isinstance(part, LinkText):
+            run.links += size
+            run.link_tags += 1
+    return found
+
+
+def _density(node: Node, share: float) -> float:
+    """Characters per tag, lowered by links; ``share`` is the page's share of linked characters."""
+    if not node.chars:
+        return 0.0
+    plain = max(node.chars - node.links, 1)
+    base = log(node.chars / plain * node.links + share * node.chars + e)
+    ratio = node.chars / max(node.links, 1) * node.tags / max(node.link_tags, 1)
+    return node.chars / node.tags * log(max(ratio, 1.0001)) / base
+
+
 def _measure(root: Node) -> list[Node]:
     """Sizes, densities and density sums of all nodes, children before parents."""
     order, stack = [], [root]
@@ -157,12 +196,13 @@ def _measure(root: Node) -> list[Node]:
                 node.link_tags += part.link_tags
     share = root.links / max(root.chars, 1)
     for node in order:
-        if node.chars:
-            plain = max(node.chars - node.links, 1)
-            base = log(node.chars / plain * node.links + share * node.chars + e)
-            ratio = node.chars / max(node.links, 1) * node.tags / max(node.link_tags, 1)
-            node.density = node.chars / node.tags * log(max(ratio, 1.0001)) / base
-        node.total = sum(part.density for part in node.parts if isinstance(part, Node))
+        node.density = _density(node, share)
+        node.parts = _runs(node) if any(isinstance(part, Node) for part in node.parts) else node.parts
+        for part in node.parts:
+            if isinstance(part, Node):
+                part.density = part.density or _density(part, share)
+                node.total += part.density
+        node.total = node.total or node.density
     return order
 
 
@@ -193,21 +233,26 @@ def main_text(html: str | None) -> str:
     page = PageTree()
     page.feed(html or "")
     page.close()
-    order = _measure(page.root)
-    best = max(order, key=lambda node: node.total)
-    if not best.total:
-        return "\n".join(_blocks([page.root]))
-    path, node = [best], best
-    while node.parent:
-        node = node.parent
-        path.append(node)
+    root = page.root
+    *inner, _ = _measure(root)
+    best = max(inner, key=lambda node: node.total, default=root)
+    most = best.tag != "p" and 2 * (best.chars - best.links) > root.chars - root.links
+    if best is root or root.total >= best.total and not most:
+        return "\n".join(_blocks([part for part in root.parts if isinstance(part, str) or 2 * part.links <= part.chars]))
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
     threshold = min(node.density for node in path)
-    while best.parent:
-        dense = [part for part in best.parent.parts if isinstance(part, Node) and part.density >= threshold]
-        if dense == [best] and best.tag in ("article", "main"):
-            break
-        best = best.parent
-    return "\n".join(_blocks([best]))
+    kept = [best]
+    for node, parent in zip(path, path[1:], strict=False):
+        level, belongs = [], False
+        for part in reversed(parent.parts):
+            if part.chars:
+                belongs = part is node or part.density >= threshold or (belongs and part.tag in HEADINGS)
+                if belongs:
+                    level = [*(kept if part is node else [part]), *level]
+        kept = level
+    return "\n".join(_blocks(kept))
 
 
 @F.arrow_udf(StringType())

@@ -64,6 +64,20 @@ def test_main_text_of_pages():
     assert html_text.main_text("plain text") == "plain text"
 
 
+def test_main_text_without_telling_markup():
+    links = "<ul>" + "".join(f'<li><a href="/{i}">Topic number {i}</a></li>' for i in range(4)) + "</ul>"
+    parts = [f"Part {i} of the story is told at some length, with a reason, a place and a time for it." * 3 for i in range(6)]
+    told = [f"<p>{part}</p>" for part in parts]
+    notice = "<div><div>Log in</div><div>Help</div></div>"
+    whole = f"<body><div>{links}</div>{notice}<div><h1>Story</h1>{''.join(told)}</div><div>{links}</div></body>"
+    assert html_text.main_text(whole) == "\n".join(["Story", *parts])
+    split = f"<body>{links}<h1>Story</h1><div>{''.join(told[:3])}</div><div>{''.join(told[3:])}</div>{notice}{links}</body>"
+    assert html_text.main_text(split) == "\n".join(["Story", *parts])
+    bare = f"<body>{links}<div>{'<br>'.join(parts)}</div>{notice}{links}</body>"
+    assert html_text.main_text(bare) == " ".join(parts)
+    assert html_text.main_text(f"<body>{links}{''.join(told)}{links}</body>") == "\n".join(parts)
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archive_round_trip(spark, scratch, compression):
     pages = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (None, "u", "x" * 100_000)]
