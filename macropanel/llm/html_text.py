@@ -2,8 +2,10 @@
 
 A page becomes a tree of its block elements; inline markup belongs to the block
 around it. Elements that never hold an article (menus, headers, footers, sidebars,
-notices, adverts, forms, scripts, reader comments) are left out by their tag, role,
-class or id. Every node's density is its number of characters per tag, lowered by the
+notices, adverts, forms, scripts, reader comments) are left out by their tag or role. A
+telling class or id leaves an element out too, unless it holds the page's largest
+article or main element or most of the text outside links: names such as
+``with-sidebar`` also stand on what wraps the whole page. Every node's density is its number of characters per tag, lowered by the
 share that stands in links. The densities of a node's children and of its own runs of
 text are summed, and the subtree with the largest sum holds the main text. Its
 neighbours on the way up to the body belong to it as well if they are at least as dense
@@ -43,6 +45,10 @@ LEFT_OUT_NAMES = re.compile(
     r"cookies?|consent|notice|footer|header|masthead|menu|nav|navbar|navigation|newsletter|pagination|popup|modal|related|"
     r"recommended|share|sharing|social|sidebar|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+#: Names that say what an element has, not what it is.
+HAVING = re.compile(r"(?<![^\s])(?:with|without|has|no)[_-]\S*")
+#: An element with a telling name stays if it holds more than this share of the page's unlinked text.
+NAMED_SHARE = 2 / 3
 LEFT_OUT_ROLES = frozenset("banner navigation complementary contentinfo search form dialog alert".split())
 #: A new one of these closes an open one of the same group.
 CLOSES = {tag: {tag} for tag in ("li", "p", "option")} | {
@@ -65,12 +71,13 @@ class LinkText(str):
 class Node:
     """A block element: its text runs and child nodes in page order, with sizes of the subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "links", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "chars", "links", "tags", "link_tags", "density", "total", "named", "plain")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent, self.parts = tag, parent, []
         self.chars = self.links = self.link_tags = 0
         self.tags, self.density, self.total = 1, 0.0, 0.0
+        self.named, self.plain = False, 0
 
 
 class PageTree(HTMLParser):
@@ -81,6 +88,8 @@ class PageTree(HTMLParser):
         self.root = self.at = Node("body", None)
         self.skipped: list[str] = []
         self.link = False
+        #: Inline tags seen with a telling name; their elements are nodes until the names are judged.
+        self.inline: set[str] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
@@ -90,7 +99,8 @@ class PageTree(HTMLParser):
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}".lower()
         out = tag in LEFT_OUT_TAGS or (given.get("role") or "").lower() in LEFT_OUT_ROLES or "hidden" in given
-        if tag not in ("body", "html", "article", "main") and (out or LEFT_OUT_NAMES.search(names)):
+        holder = tag in ("body", "html", "article", "main")
+        if out and not holder:
             if tag not in VOID_TAGS:
                 self.skipped.append(tag)
             return
@@ -99,10 +109,17 @@ class PageTree(HTMLParser):
             self.at.link_tags += 1
         if tag == "br":
             self.at.parts.append(" ")
-        if tag not in BLOCK_TAGS or tag in ("body", "html"):
+        named = not holder and bool(LEFT_OUT_NAMES.search(HAVING.sub("", names)))
+        if tag in BLOCK_TAGS:
+            if tag in ("body", "html"):
+                return
+            self._close_before(tag)
+        elif tag in VOID_TAGS or not (named or tag in self.inline):
             return
-        self._close_before(tag)
+        else:
+            self.inline.add(tag)
         node = Node(tag, self.at)
+        node.named = named
         self.at.parts.append(node)
         if tag not in VOID_TAGS:
             self.at = node
@@ -137,7 +154,7 @@ class PageTree(HTMLParser):
         while node and node.tag != tag:
             node = node.parent
         if node and node.parent:
-            self.at, self.link = node.parent, False
+            self.at, self.link = node.parent, self.link and tag not in BLOCK_TAGS
 
     def handle_data(self, data: str) -> None:
         if self.skipped:
@@ -179,14 +196,59 @@ def _density(node: Node, share: float) -> float:
     return node.chars / node.tags * log(max(ratio, 1.0001)) / base
 
 
-def _measure(root: Node) -> list[Node]:
-    """Sizes, densities and density sums of all nodes, children before parents."""
+def _ordered(root: Node) -> list[Node]:
+    """All nodes, children before parents."""
     order, stack = [], [root]
     while stack:
         node = stack.pop()
         order.append(node)
         stack += [part for part in node.parts if isinstance(part, Node)]
     order.reverse()
+    return order
+
+
+def _line(node: Node | None) -> list[Node]:
+    """A node and all it stands in."""
+    found = []
+    while node:
+        found.append(node)
+        node = node.parent
+    return found
+
+
+def _judge_names(root: Node) -> None:
+    """Leave out elements with a telling name that hold no main text; merge inline ones into their block."""
+    order = _ordered(root)
+    for node in order:
+        node.plain = node.chars - node.links + sum(part.plain for part in node.parts if isinstance(part, Node))
+    groups = [[node for node in order if node.tag == tag] for tag in ("article", "main")]
+    largest = [max(group, key=lambda node: node.plain) for group in groups if group]
+    for node in [holder for one in largest for holder in _line(one)]:
+        node.named = False
+    for node in order:
+        if node.named and node.plain > NAMED_SHARE * root.plain:
+            around = _line(node)
+            node.named = not all(one in around for one in largest)
+    for node in order:
+        parts = []
+        for part in node.parts:
+            if isinstance(part, str) or part.tag in BLOCK_TAGS and not part.named:
+                parts.append(part)
+            elif not part.named:
+                parts += part.parts
+                node.chars += part.chars
+                node.links += part.links
+                node.link_tags += part.link_tags
+        node.parts = parts
+    for node in order:
+        for part in node.parts:
+            if isinstance(part, Node):
+                part.parent = node
+
+
+def _measure(root: Node) -> list[Node]:
+    """Sizes, densities and density sums of all nodes, children before parents."""
+    order = _ordered(root)
     for node in order:
         for part in node.parts:
             if isinstance(part, Node):
@@ -234,14 +296,13 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     root = page.root
+    _judge_names(root)
     *inner, _ = _measure(root)
     best = max(inner, key=lambda node: node.total, default=root)
     most = best.tag != "p" and 2 * (best.chars - best.links) > root.chars - root.links
     if best is root or root.total >= best.total and not most:
         return "\n".join(_blocks([part for part in root.parts if isinstance(part, str) or 2 * part.links <= part.chars]))
-    path = [best]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    path = _line(best)
     threshold = min(node.density for node in path)
     kept = [best]
     for node, parent in zip(path, path[1:], strict=False):

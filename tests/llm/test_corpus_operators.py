@@ -78,6 +78,17 @@ def test_main_text_without_telling_markup():
     assert html_text.main_text(f"<body>{links}{''.join(told)}{links}</body>") == "\n".join(parts)
 
 
+@pytest.mark.parametrize("name", ["content with-sidebar", "no-sidebar", "page-header-widget"])
+@pytest.mark.parametrize("tag", ["div", "span", "x-page"])
+def test_telling_names_on_what_wraps_the_page(name, tag):
+    story = "<p>The <span>story</span> is long enough to be most of the page.</p><p>It has a second part as well.</p>"
+    text = "The story is long enough to be most of the page.\nIt has a second part as well."
+    side = '<div class="sidebar">Other things to read</div><span class="share">Share</span>'
+    assert html_text.main_text(f'<body><{tag} class="{name}"><div>{story}</div>{side}</{tag}></body>') == text
+    cards = '<div class="related"><article>Another story</article></div>'
+    assert html_text.main_text(f'<body><{tag} id="{name}"><article>{story}</article>{side}</{tag}>{cards}</body>') == text
+
+
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_archive_round_trip(spark, scratch, compression):
     pages = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (None, "u", "x" * 100_000)]
