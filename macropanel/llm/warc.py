@@ -2,12 +2,15 @@
 
 Pages with the same payload are stored once, under the largest page id; the others
 become revisit records that refer to it. Files are written by Spark's text sink, so
-they land on any file system that Spark can write to.
+they land on any file system that Spark can write to. Each record is a gzip member of
+its own, so damage to one leaves the others readable; such files end in ``.txt``, as
+the sink does not know that their lines are compressed.
 
 The reader checks every record: its version line, its length, the line breaks after
 it and, for stored payloads, the digest. After a failed check it looks for the next
 version line (in compressed files also for the next gzip member), goes on from
-there, and reports the bytes it skipped as a gap.
+there, and reports the bytes it skipped as a gap. A file whose start is damaged is read
+from its first whole gzip member or version line on.
 
 A null html is an empty payload. Rows without a page id are always stored, and rows
 that repeat the id a payload is stored under are stored again.
@@ -25,6 +28,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from macropanel.llm.components import checkpointed
 from macropanel.session import checkpoint_root
@@ -91,34 +95,79 @@ def warc_records(pages: DataFrame) -> DataFrame:
     )
 
 
+@F.arrow_udf(BinaryType())
+def gzip_member(records: pa.Array) -> pa.Array:
+    """Each record as a gzip member without its last byte, which is always zero.
+
+    That byte is the top one of the record's size. Records of 16 MB and more, where it
+    may differ, are followed by an empty member.
+    """
+
+    def packed(record: str) -> bytes:
+        data = record.encode() + b"\r\n"
+        member = zlib.compress(data, wbits=31)
+        return (member if len(data) < 1 << 24 else member + zlib.compress(b"", wbits=31))[:-1]
+
+    return pa.array([packed(record.as_py()) for record in records], pa.binary())
+
+
 def write_warc(pages: DataFrame, path: str, compression: str = "gzip", records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC files in a new folder."""
     options = {"lineSep": "\r\n", "compression": compression, "maxRecordsPerFile": records_per_file}
-    warc_records(pages).write.options(**options).text(path)
+    records = warc_records(pages)
+    if compression == "gzip":
+        records = records.select(gzip_member("value").cast("string").alias("value"))
+        options |= {"lineSep": "\0", "compression": "none"}
+    records.write.options(**options).text(path)
+
+
+def _inflate(packed: memoryview) -> tuple[int, bytes, str | None]:
+    """The size, plain bytes and problem of the gzip member at the start; all bytes before damage are kept."""
+    member, plain = zlib.decompressobj(31), []
+    for begin in range(0, len(packed), 1 << 16):
+        piece, before = packed[begin : begin + (1 << 16)], member.copy()
+        try:
+            plain.append(member.decompress(piece))
+        except zlib.error as error:
+            try:
+                for at in range(len(piece)):
+                    plain.append(before.decompress(piece[at : at + 1]))
+            except zlib.error:
+                pass
+            return len(packed), b"".join(plain), f"damaged gzip member: {error}"
+        if member.eof:
+            return begin + len(piece) - len(member.unused_data), b"".join(plain), None
+    return len(packed), b"".join(plain), "truncated gzip member"
+
+
+def _first_member(data: bytes) -> int:
+    """Where the first gzip member that holds a record starts, or -1."""
+    at = data.find(_GZIP)
+    while at >= 0:
+        try:
+            if _VERSION.match(zlib.decompressobj(31).decompress(memoryview(data)[at : at + (1 << 16)], 64)):
+                break
+        except zlib.error:
+            pass
+        at = data.find(_GZIP, at + 1)
+    return at
 
 
 def unpack(data: bytes) -> Iterator[tuple[int, int, bytes, str | None]]:
     """Yield (offset, length, plain bytes, problem) of a file's gzip members, or of a plain file as it is."""
-    if not data.startswith(_GZIP):
-        yield 0, len(data), data, None
-        return
     at = 0
+    if not data.startswith(_GZIP):
+        at = -1 if _VERSION.match(data) else _first_member(data)
+        if at < 0:
+            yield 0, len(data), data, None
+            return
+        yield 0, at, b"", "no gzip member"
     while at < len(data):
-        member, plain, problem, rest = zlib.decompressobj(31), [], None, memoryview(data)[at:]
-        try:
-            for begin in range(0, len(rest), 1 << 16):
-                plain.append(member.decompress(rest[begin : begin + (1 << 16)]))
-                if member.eof:
-                    size = min(begin + (1 << 16), len(rest)) - len(member.unused_data)
-                    break
-            else:
-                problem, size = "truncated gzip member", len(rest)
-        except zlib.error as error:
-            problem = f"damaged gzip member: {error}"
+        size, plain, problem = _inflate(memoryview(data)[at:])
         if problem:
             following = data.find(_GZIP, at + 1)
             size = (following if following > 0 else len(data)) - at
-        yield at, size, b"".join(plain), problem
+        yield at, size, plain, problem
         at += size
 
 

@@ -123,6 +123,33 @@ def test_salvage_goes_on_after_damage():
     assert [f[5] for f in found if not f[2]] == [b"one", b"three"] and any(f[2] for f in found)
 
 
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_salvage_of_written_files(spark, scratch, compression):
+    # The written file is damaged on purpose: at its start, and in the middle of a record.
+    random.seed(4)
+    pages = [(i, "u", f"page {i} " + " ".join(str(random.random()) for _ in range(200))) for i in range(20)]
+    path = f"{scratch}/warc-damaged-{compression}"
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path, compression)
+    files = [bytes(r.content) for r in spark.read.format("binaryFile").load(path).collect()]
+    stored = [[f[5] for f in warc.salvage(data)] for data in files]
+    assert sorted(page for of in stored for page in of) == sorted(p[2].encode() for p in pages)
+    for data, of in zip(files, stored, strict=True):
+        found = list(warc.salvage(b"\xff\xff\xff" + data[3:]))
+        assert [f[5] for f in found if not f[2]] == of[1:] and found[0][2]
+        middle = len(data) // 2
+        found = [f[5] for f in warc.salvage(data[:middle] + b"\xff" * 600 + data[middle + 600 :]) if not f[2]]
+        assert len(found) >= len(of) - 2 and set(found) < set(of)
+
+
+def test_salvage_keeps_all_before_damage():
+    # A member of many records, damaged on purpose near its end.
+    random.seed(5)
+    texts = [random.randbytes(300).hex().encode() for _ in range(60)]
+    packed = gzip.compress(b"".join(map(record, texts)), mtime=0)
+    found = [f[5] for f in warc.salvage(packed[:-900] + b"\xff" * 900) if not f[2]]
+    assert len(found) >= 50 and found == texts[: len(found)]
+
+
 def test_pipeline_runs_all_stages(spark, sf0001):
     import corpus_pipeline
 
