@@ -2,10 +2,11 @@
 
 Four kinds have exact rules and are always reported: e-mail addresses, IPv4
 addresses, payment card numbers that pass Luhn's check, and international phone
-numbers. High-recall generators then propose further, overlapping spans: any number
-written in groups, and spelled-out e-mail addresses. Gradient-boosted trees score each
-by its format and by the words before it, and spans above their kind's calibrated
-threshold are reported too, unless an exact span already covers part of them.
+numbers. High-recall generators then propose further, overlapping spans: every run of
+up to ``RUN_PIECES`` neighbouring numbers, and spelled-out e-mail addresses. Those that
+an exact span covers in part are dropped. Gradient-boosted trees score the others by
+their format and by the words before them. Of the spans above their kind's calibrated
+threshold, the best-scoring ones that do not overlap are reported too.
 
 The trees are fitted on labelled examples that are made here by rule (``EXAMPLES``):
 no labelled personal data is needed or kept. They become one SQL expression, so
@@ -39,9 +40,12 @@ PATTERNS = {
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 #: Wide patterns whose matches the trees judge.
 GENERATORS = {
-    "number": r"(?<![A-Za-z0-9+.,@_/-])\(?[0-9][\x20()./0-9-]{5,24}(?<=[0-9])(?![A-Za-z0-9@_])",
+    "number": r"(?<![A-Za-z0-9+.,@_/-])\(?[0-9]++(?:[()./-]++[0-9]++)*+(?![A-Za-z0-9@_])[\x20)./-]*+",
     "spelled_email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,64}(?:\x20?[(\[]dot[)\]]\x20?[A-Za-z0-9-]{1,64}){1,4}",
 }
+#: Most neighbouring matches of the number pattern in one span, and the span's length.
+RUN_PIECES = 6
+RUN_CHARS = (6, 26)
 CONTACT = r"(?i)(?:tel|phone|call|mobile|fax|card|visa|ssn|social|mail|contact|reach)[^\n]{0,16}$"
 COUNTING = r"(?i)(?:version|page|order|isbn|total|item|no\.?|nr\.?|date|since|from|between|id)[^\n]{0,8}$"
 CONTEXT_CHARS = 24
@@ -58,6 +62,7 @@ EXAMPLES = [
     ("number", "999-99-9999", "social security ", 1),
     ("number", "0999 9999999", "tel. ", 1),
     ("number", "2099-19-29", "date ", 0),
+    ("number", "2099-19-29", "call ", 0),
     ("number", "1999-2099", "between ", 0),
     ("number", "19.09.2099", "on ", 0),
     ("number", "999 999 999", "a total of ", 0),
@@ -69,6 +74,9 @@ EXAMPLES = [
     ("number", "999999999999999", "item ", 0),
     ("number", "999 999-9999", "page ", 0),
     ("number", "999-999-9999", "order no. ", 0),
+    ("number", "999-999-9999 999-999-9999", "phone: ", 0),
+    ("number", "2099-19-29 999-999-9999", "call ", 0),
+    ("number", "999-99-9999 999-99-9999", "ssn ", 0),
     ("spelled_email", "ab99 (at) host9 (dot) org", "write to ", 1),
     ("spelled_email", "joe (at) mail (dot) com", "or ", 1),
     ("spelled_email", "ab99[at]host9[dot]org", "mail ", 1),
@@ -104,6 +112,35 @@ def find_all(text: Column, pattern: str) -> Column:
     return F.flatten(F.zip_with(parts, F.slice(begins, 1, F.size(parts)), located))
 
 
+def number_runs(pieces: Column) -> Column:
+    """Every run of up to ``RUN_PIECES`` matches that follow each other without a gap, ending with a digit."""
+
+    def run(at: Column, count: int) -> Column:
+        of = F.slice(pieces, at, count)
+        value = F.regexp_replace(F.array_join(F.transform(of, lambda m: m["value"]), ""), "[^0-9]+$", "")
+        start = F.get(of, F.lit(0))["start"]
+        whole = (F.size(of) == count) & (F.get(of, F.lit(count - 1))["end"] - start == F.aggregate(of, F.lit(0), lambda n, m: n + m["end"] - m["start"]))
+        return F.when(whole, F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value")))
+
+    starts = F.when(F.size(pieces) > 0, F.sequence(F.lit(1), F.size(pieces)))
+    runs = F.flatten(F.transform(starts, lambda at: F.array(*[run(at, count) for count in range(1, RUN_PIECES + 1)])))
+    return F.filter(runs, lambda m: m.isNotNull() & (m["end"] - m["start"]).between(*RUN_CHARS))
+
+
+def best_apart(spans: Column) -> Column:
+    """Spans in order of falling ``score``, longer ones first, without those that overlap an earlier one."""
+    ranked = F.array_sort(
+        F.transform(
+            spans,
+            lambda m: F.struct((-m["score"]).alias("rank"), (m["start"] - m["end"]).alias("size"), m["start"].alias("start"), m["end"].alias("end")),
+        )
+    )
+    none = F.from_json(F.lit("[]"), "array<struct<rank:double,size:int,start:int,end:int>>")
+    free = lambda kept, m: ~F.exists(kept, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"]))
+    chosen = F.aggregate(ranked, none, lambda kept, m: F.when(free(kept, m), F.concat(kept, F.array(m))).otherwise(kept))
+    return F.array_sort(F.transform(chosen, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))))
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -211,6 +248,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         "spelled_email": F.when(text.rlike(r"[(\[]at[)\]]"), find_all(text, GENERATORS["spelled_email"])),
     }
     found = found.select("row", F.concat(*[named(kind) for kind in PATTERNS]).alias("exact"), *[c.alias(k) for k, c in wide.items()])
+    found = found.withColumn("number", number_runs(F.col("number")))
     none = F.from_json(F.lit("[]"), "array<struct<kind:string,start:int,end:int>>")
 
     def selected(kind: str) -> Column:
@@ -219,9 +257,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         judged = F.transform(
             F.filter(kind, free), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), *span_features(m["value"], before(m)))
         )
-        good = F.filter(judged, lambda m: scorer.score(m.getField) >= scorer.thresholds[kind])
+        scored = F.transform(judged, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), scorer.score(m.getField).alias("score")))
+        good = F.filter(scored, lambda m: m["score"] >= scorer.thresholds[kind])
         return F.coalesce(
-            F.transform(good, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"))),
+            F.transform(best_apart(good), lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"))),
             none,
         )
 

@@ -180,3 +180,24 @@ def test_personal_data_spans_and_redaction(spark, documents):
     assert redacted[62] == "Call me at [NUMBER], order 1234567, on 2023-05-17."
     assert redacted[61].startswith("card [CARD] not 4111") and redacted[61].endswith("[PHONE]")
     assert redacted[1] is None and redacted[6] == ODD[5][1]
+
+
+def test_neighbouring_numbers_are_judged_apart(spark, documents):
+    # All numbers are made up for the test.
+    rows = [
+        (1, "call 10.0.0.1 555-123-4567"),
+        (2, "call 2024-05-17 555-123-4567 now"),
+        (3, "phone: 555-123-4567 555-123-4568"),
+        (4, "card 4111 1111 1111 1111 (555) 123-4567"),
+        (5, "ssn 123-45-6789 987-65-4322"),
+        (6, "phone: 555 123 4567"),
+    ]
+    redacted = {r.doc_id: r.text for r in pii.redact_personal_data(documents(rows)).collect()}
+    assert redacted == {
+        1: "call [IP] [NUMBER]",
+        2: "call 2024-05-17 [NUMBER] now",
+        3: "phone: [NUMBER] [NUMBER]",
+        4: "card [CARD] [NUMBER]",
+        5: "ssn [NUMBER] [NUMBER]",
+        6: "phone: [NUMBER]",
+    }
