@@ -151,13 +151,14 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     """One document of each component, the one with the smallest id, with its columns as they are.
 
     Rows without an id are told apart by their texts and stay only where no row of
-    their component has an id. Of rows that repeat an id, one stays.
+    their component has an id. Of rows that repeat both id and text, one stays.
     """
     key = lambda text_hash: [F.col("doc_id").isNull().alias("_no_id"), F.coalesce("doc_id", text_hash).alias("_key")]
-    members = document_components(documents, shingle_words, radius).select("root", *key("text_hash"))
-    kept = members.groupBy("root").agg(F.min(F.struct("_no_id", "_key")).alias("least")).select("least.*")
-    rows = documents.select(F.struct("*").alias("row"), *key(F.xxhash64("text")))
-    return rows.join(kept, ["_no_id", "_key"], "left_semi").dropDuplicates(["_no_id", "_key"]).select("row.*")
+    members = document_components(documents, shingle_words, radius).select("root", *key("text_hash"), F.col("text_hash").alias("_text"))
+    kept = members.groupBy("root").agg(F.min(F.struct("_no_id", "_key", "_text")).alias("least")).select("least.*")
+    rows = documents.select(F.struct("*").alias("row"), *key(F.xxhash64("text")), F.xxhash64("text").alias("_text"))
+    same = ["_no_id", "_key", "_text"]
+    return rows.join(kept, same, "left_semi").dropDuplicates(same).select("row.*")
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,3 +201,9 @@ def test_neighbouring_numbers_are_judged_apart(spark, documents):
         5: "ssn [NUMBER] [NUMBER]",
         6: "phone: [NUMBER]",
     }
+
+
+def test_texts_under_one_id_are_all_kept(spark, documents):
+    texts = ["one two three four five six", "red green blue white black grey"]
+    rows = documents([(1, texts[0]), (1, texts[1]), (2, texts[1]), (1, texts[0])])
+    assert sorted(r.text for r in near_duplicates.drop_near_duplicates(rows).collect()) == texts
