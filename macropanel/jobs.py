@@ -23,8 +23,11 @@ from macropanel import catalog as C
 from macropanel.operators import quality as Q
 from macropanel.operators import transform as TR
 from macropanel.plans import analyses as A
+from macropanel.plans import comparison as CMP
+from macropanel.plans import incremental as INC
 from macropanel.plans import outlook as O
 from macropanel.plans import pipeline as PL
+from macropanel.plans import star as ST
 from macropanel.session import job_folder
 from macropanel.sources import payloads as P
 from macropanel.sources import readings as R
@@ -36,6 +39,7 @@ DEFAULT_BASE_URL = "https://stats.example.invalid/v2/area"
 DEFAULT_AS_OF = datetime(2023, 1, 1, tzinfo=timezone.utc)
 DEFAULT_REFETCH_TIME = datetime(2026, 7, 1, tzinfo=timezone.utc)
 DEFAULT_LATER = datetime(2025, 1, 1, tzinfo=timezone.utc)
+DEFAULT_SINCE = datetime(2026, 3, 1, tzinfo=timezone.utc)
 
 
 def _fact(
@@ -260,6 +264,18 @@ def inflation_forecast_backtest(spark: SparkSession, d: str) -> DataFrame:
     return O.forecast_errors(_fact(spark, d, True))
 
 
+def vulnerability_index(spark: SparkSession, d: str) -> DataFrame:
+    """Per entity and year, its mean risk percentile among all entities and the measure that drives it."""
+    return CMP.vulnerability_index(_fact(spark, d, True))
+
+
+def peer_economies(spark: SparkSession, d: str) -> DataFrame:
+    """The five most similar entities of each entity, by the medians of its indicators."""
+    folder = job_folder(spark, "peer_economies", d)
+    run_id = WH.publish(spark, folder, {"entity_profiles": CMP.entity_profiles(_fact(spark, d))})
+    return CMP.peer_economies(WH.read_version(spark, folder, "entity_profiles", run_id))
+
+
 # Quality checks.
 
 
@@ -462,6 +478,32 @@ def readings_fact_refresh(
     return PL.gated_load(spark, fact, job_folder(spark, "readings_fact_refresh", d)).rows
 
 
+def incremental_fact_load(
+    spark: SparkSession,
+    d: str,
+    since: datetime = DEFAULT_SINCE,
+    source_label: str = C.DEFAULT_SOURCE_LABEL,
+    run_time: datetime = C.DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Merge readings received from ``since`` on into this job's fact table; returns the rows added or changed."""
+    return INC.load_changes(
+        spark,
+        job_folder(spark, "incremental_fact_load", d),
+        _usable_readings(spark, d),
+        since,
+        read_table(spark, d, "economies"),
+        read_table(spark, d, "debt_lookup"),
+        source_label,
+        run_time,
+    ).changes
+
+
+def observation_star_load(spark: SparkSession, d: str) -> DataFrame:
+    """Replace the star schema of current observations; returns its fact table."""
+    economies, catalog = read_table(spark, d, "economies"), read_table(spark, d, "indicator_catalog")
+    return ST.load_star(spark, _latest(spark, d), economies, catalog, job_folder(spark, "observation_star_load", d)).observations
+
+
 def observation_upsert(spark: SparkSession, d: str) -> DataFrame:
     """Decoded observations merged with the latest feed values; newer information wins."""
     from macropanel.plans.merge import upsert_observations

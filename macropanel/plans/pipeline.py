@@ -24,6 +24,7 @@ from macropanel.plans import analyses as A
 from macropanel.sources import warehouse as WH
 
 STAGING = "_staging"
+WAREHOUSE_TABLES = (C.FACT_TABLE, C.SUMMARY_TABLE, C.CHANGES_TABLE)
 
 GATE_SCHEMA = T.StructType(
     [
@@ -51,9 +52,7 @@ class LoadResult:
 
 def stage(spark: SparkSession, fact: DataFrame, warehouse: str, run_id: str) -> DataFrame:
     """Write the fact rows (with ``row_seq``) to this run's staging folder and read them back."""
-    path = f"{warehouse}/{STAGING}/run_id={run_id}"
-    fact.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(WH.write_version(fact, warehouse, STAGING, run_id))
 
 
 def derived_tables(staged: DataFrame) -> dict[str, DataFrame]:
@@ -86,6 +85,22 @@ def gated_load(spark: SparkSession, fact: DataFrame, warehouse: str, run_id: str
     return LoadResult(ok, ok, n, rows, report, run_id)
 
 
+def load_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """One row per complete load that can still be read: its run time, rows, entities and whether it is current."""
+    runs = WH.complete_loads(spark, warehouse, list(WAREHOUSE_TABLES))
+    schema = "run_time timestamp, n_rows bigint, n_entities bigint, is_current boolean"
+    if not runs:
+        return spark.createDataFrame([], schema)
+    paths = [WH.table_version_path(warehouse, C.FACT_TABLE, run_id) for run_id in runs]
+    with_run = T.StructType([*C.FACT_SCHEMA.fields, T.StructField("run_id", T.StringType())])
+    rows = spark.read.schema(with_run).option("basePath", f"{warehouse}/{C.FACT_TABLE}").parquet(*paths)
+    return rows.groupBy("run_id").agg(
+        F.max("loaded_at").alias("run_time"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("entity").alias("n_entities"),
+    ).select("run_time", "n_rows", "n_entities", (F.col("run_id") == runs[-1]).alias("is_current"))
+
+
 def load_fact(spark: SparkSession, fact: DataFrame, warehouse: str) -> DataFrame:
     """Replace the fact table as a whole, without checks. Returns the rows written."""
     run_id = WH.publish(spark, warehouse, {C.FACT_TABLE: fact.select(*C.FACT_COLUMNS)})
@@ -195,6 +210,7 @@ class RefreshResult:
 
 
 SERIES_STATUS_TABLE = "series_status"
+PANEL_TABLE = "aligned_panel"
 STAGE_COUNTS_TABLE = "stage_counts"
 
 
@@ -211,10 +227,10 @@ def full_refresh(
 ) -> RefreshResult:
     """Decode landed payloads, align, fall back, transform, check and publish if every check passes.
 
-    The per-series status (with the parsed records) is published first and read
-    back, so decoding, the fallback decision and the stage counts all reuse one
-    parse of the bodies. The stage counts are published as well; the three
-    warehouse tables only when every check passes.
+    The per-series status (with the parsed records) and the aligned panel are published
+    first and read back, so the bodies are parsed once and the series aligned once, for
+    the facts and the stage counts alike. The stage counts are published as well; the
+    three warehouse tables only when every check passes.
     """
     from macropanel.sources import payloads as P
 
@@ -223,7 +239,8 @@ def full_refresh(
     WH.publish(spark, warehouse, {SERIES_STATUS_TABLE: parsed}, run_id)
     status = WH.read_version(spark, warehouse, SERIES_STATUS_TABLE, run_id)
     aligned = P.align_indicators(P.decode_status(status, catalog_entries))
-    panel = P.seed_fallback(aligned, status, wide_panel, economies)
+    WH.publish(spark, warehouse, {PANEL_TABLE: P.seed_fallback(aligned, status, wide_panel, economies)}, run_id)
+    panel = WH.read_version(spark, warehouse, PANEL_TABLE, run_id)
     fact = transform_panel(panel, debt_lookup, source_label, run_time, with_sequence=True)
     load = gated_load(spark, fact, warehouse, run_id)
     status_table = status.select("entity", "code", "status", "n_records", "http_status", "fetched_at")

@@ -192,8 +192,15 @@ def current_status(payloads: DataFrame, catalog: list[tuple[str, str]]) -> DataF
 
 
 def _json_array(text: Column, element: str) -> Column:
-    """The text as an array if it is one JSON array and nothing else, else null."""
-    return F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), f"a array<{element}>")["a"]
+    """The text as an array if it is one JSON array and nothing else, else null.
+
+    Spark's parser stops at the end of the first value. Within an object, text after the
+    array makes it fail, unless that text adds a key or closes the object; within an array
+    just those two fail or count as more elements.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    parsed = F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), f"a array<{element}>", {"allowSingleQuotes": "false"})
+    return F.when(alone, parsed["a"])
 
 
 def is_year(date: Column) -> Column:

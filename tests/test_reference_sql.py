@@ -5,7 +5,9 @@ from oracle import compare
 
 from macropanel import jobs
 from macropanel.plans import analyses_sql as S
+from macropanel.plans import comparison_sql as CS
 from macropanel.plans import pipeline_sql as PLS
+from macropanel.plans import star_sql as STS
 from macropanel.sources import payloads_sql as PS
 from macropanel.sources import readings_sql as RS
 from macropanel.streaming import payloads as SP
@@ -84,6 +86,8 @@ CASES = [
     (jobs.inflation_forecast, S.INFLATION_FORECAST_SQL),
     (jobs.debt_distress_outlook, S.DEBT_DISTRESS_OUTLOOK_SQL),
     (jobs.inflation_forecast_backtest, S.INFLATION_FORECAST_BACKTEST_SQL),
+    (jobs.vulnerability_index, CS.VULNERABILITY_INDEX_SQL),
+    (jobs.observation_star_load, STS.OBSERVATION_STAR_SQL),
 ]
 
 

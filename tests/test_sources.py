@@ -55,7 +55,8 @@ GOOD = '[{"page":1,"pages":1},[{"date":"2011","value":1.5,"unit":""},{"date":"20
         (200, '[{"page":1}, {"date":"2019"}]', ("error", 0)),
         # Deliberately odd bodies, made up for the test.
         (200, "\n" + GOOD, ("ok", 1)),
-        (200, GOOD + " trailing", ("error", 0)),
+        *[(200, GOOD + rest, ("error", 0)) for rest in (" trailing", ',"b":[1]', "," + GOOD, "]", "}", '} x {"a":1')],
+        (200, GOOD.replace('"', "'"), ("error", 0)),
         (200, '[{"page":1}, [{"date":"2019","value":"NaN"}]]', ("error", 0)),
         (200, '[{"page":1}, [{"date":"99999999999","value":2.0}]]', ("error", 0)),
     ],
