@@ -2,20 +2,22 @@
 
 A page becomes a tree of its block elements; inline markup belongs to the block
 around it. Elements that never hold an article (menus, headers, footers, sidebars,
-notices, adverts, forms, scripts, reader comments) are left out by their tag or role. A
-telling class or id leaves an element out too, unless it holds the page's largest
+notices, adverts, scripts, reader comments) are left out by their tag or role. A form, or
+a telling class or id, leaves an element out too, unless it holds the page's largest
 article or main element or most of the text outside links: names such as
-``with-sidebar`` also stand on what wraps the whole page. Every node's density is its number of characters per tag, lowered by the
+``with-sidebar`` also stand on what wraps the whole page, and so do forms. Every node's density is its number of characters per tag, lowered by the
 share that stands in links. The densities of a node's children and of its own runs of
 text are summed, and the subtree with the largest sum holds the main text. Its
 neighbours on the way up to the body belong to it as well if they are at least as dense
 as the thinnest node on that path, so an article in several sections stays whole; so do
-headings right before such a part. The body is the main text only where no block in it
+headings right before such a part. Short neighbours that read like a copyright line, an
+offer to subscribe or an advert do not. The body is the main text only where no block in it
 holds most of the text outside links; link lists in it are then left out.
 
 Character references are decoded, white space within a block becomes one space, and
 blocks are joined by one line break. A page without text, a null one too, gives an
-empty string. Pages are read one at a time and never cut.
+empty string. Pages are read one at a time and never cut; repeated rows are treated
+alike, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,14 +33,22 @@ from pyspark.sql.types import StringType
 
 #: Elements that start and end a block of text.
 BLOCK_TAGS = frozenset(
-    "address article blockquote body caption center dd details dialog div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
+    "address article blockquote body caption center dd details dialog div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 "
     "h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that never belong to the main text.
 LEFT_OUT_TAGS = frozenset(
-    "applet aside audio button canvas datalist embed footer form frameset head header iframe input menu nav noframes "
+    "applet aside audio button canvas datalist embed footer frameset head header iframe input menu nav noframes "
     "noscript object script select style svg template textarea title video".split()
 )
+#: All that a head holds; anything else starts the body, also where ``</head>`` is missing.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
+#: What short notices outside the article say.
+NOTICE = re.compile(
+    r"©|\(c\) *\d{4}|copyright|all rights reserved|subscri(?:be|ption)|newsletter|sign up|log in|cookies|advertisement|sponsored",
+    re.IGNORECASE,
+)
+NOTICE_CHARS = 200
 VOID_TAGS = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 LEFT_OUT_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo|banner|breadcrumbs?|comments?|comment-list|disqus|"
@@ -92,6 +102,8 @@ class PageTree(HTMLParser):
         self.inline: set[str] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.skipped == ["head"] and tag not in HEAD_TAGS:
+            self.skipped.clear()
         if self.skipped:
             if tag not in VOID_TAGS:
                 self.skipped.append(tag)
@@ -109,7 +121,7 @@ class PageTree(HTMLParser):
             self.at.link_tags += 1
         if tag == "br":
             self.at.parts.append(" ")
-        named = not holder and bool(LEFT_OUT_NAMES.search(HAVING.sub("", names)))
+        named = tag == "form" or not holder and bool(LEFT_OUT_NAMES.search(HAVING.sub("", names)))
         if tag in BLOCK_TAGS:
             if tag in ("body", "html"):
                 return
@@ -157,6 +169,8 @@ class PageTree(HTMLParser):
             self.at, self.link = node.parent, self.link and tag not in BLOCK_TAGS
 
     def handle_data(self, data: str) -> None:
+        if self.skipped == ["head"] and not data.isspace():
+            self.skipped.clear()
         if self.skipped:
             return
         self.at.parts.append(LinkText(data) if self.link else data)
@@ -290,6 +304,13 @@ def _blocks(nodes: list[Node]) -> list[str]:
     return found
 
 
+def _is_notice(part: Node | str) -> bool:
+    """Whether a part outside the densest text is a short notice."""
+    if isinstance(part, str) or part.tag in HEADINGS or part.chars > NOTICE_CHARS:
+        return False
+    return bool(NOTICE.search(" ".join(_blocks([part]))))
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page."""
     page = PageTree()
@@ -301,7 +322,8 @@ def main_text(html: str | None) -> str:
     best = max(inner, key=lambda node: node.total, default=root)
     most = best.tag != "p" and 2 * (best.chars - best.links) > root.chars - root.links
     if best is root or root.total >= best.total and not most:
-        return "\n".join(_blocks([part for part in root.parts if isinstance(part, str) or 2 * part.links <= part.chars]))
+        plain = [part for part in root.parts if isinstance(part, str) or 2 * part.links <= part.chars]
+        return "\n".join(_blocks([part for part in plain if not _is_notice(part)] or plain))
     path = _line(best)
     threshold = min(node.density for node in path)
     kept = [best]
@@ -309,7 +331,8 @@ def main_text(html: str | None) -> str:
         level, belongs = [], False
         for part in reversed(parent.parts):
             if part.chars:
-                belongs = part is node or part.density >= threshold or (belongs and part.tag in HEADINGS)
+                dense = part.density >= threshold and not _is_notice(part)
+                belongs = part is node or dense or (belongs and part.tag in HEADINGS)
                 if belongs:
                     level = [*(kept if part is node else [part]), *level]
         kept = level

@@ -64,6 +64,28 @@ def test_main_text_of_pages():
     assert html_text.main_text("plain text") == "plain text"
 
 
+def test_whole_pages_in_forms_and_without_end_of_head():
+    told = "".join(f"<p>Part {i} of the story is told at some length, with a reason and a place.</p>" for i in range(5))
+    text = "\n".join(f"Part {i} of the story is told at some length, with a reason and a place." for i in range(5))
+    login = "<form><label>Name</label><input><button>Send</button></form>"
+    for page in (
+        f"<html><head><title>T</title></head><body><form action='/'>{told}<input><button>Go</button></form></body></html>",
+        f"<html><head><title>T</title><meta charset=utf-8><body>{told}{login}</body></html>",
+        f"<head><title>T</title><div>{told}</div>{login}",
+        f"<body><div>{told}</div><div>© 2024 The Daily Made-up</div><div>Subscribe now for 3 a month!</div></body>",
+        f"<body>{told}<div>Copyright 2024, all rights reserved.</div></body>",
+    ):
+        assert html_text.main_text(page) == text
+
+
+def test_pages_as_a_table(spark):
+    schema = "page_id long, html string, text int"
+    rows = [(1, "<p>one</p>", 0), (1, "<p>one</p>", 0), (None, None, None)]
+    pages = spark.createDataFrame(rows, schema)
+    assert [r[0] for r in pages.select(html_text.page_text("html")).collect()] == ["one", "one", ""]
+    assert pages.limit(0).select(html_text.page_text("html")).count() == 0
+
+
 def test_main_text_without_telling_markup():
     links = "<ul>" + "".join(f'<li><a href="/{i}">Topic number {i}</a></li>' for i in range(4)) + "</ul>"
     parts = [f"Part {i} of the story is told at some length, with a reason, a place and a time for it." * 3 for i in range(6)]
