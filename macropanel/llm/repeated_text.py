@@ -15,7 +15,8 @@ Keys are dealt out by range together with the id, so the rows of a very common k
 spread over tasks, and only different pieces of a key go on to the sorting.
 
 Texts are UTF-8 bytes and matches never cross documents. Null texts are empty. A null
-id counts as larger than all others; rows of the same id never repeat each other.
+id counts as larger than all others; rows of the same id never repeat each other. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,13 +31,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macropanel.llm.text import RollingHash, text_blocks
+from macropanel.llm.text import RollingHash, mix, text_blocks
 
 MATCH_BYTES = 50
 KEY_BYTES = 16
-#: Equal pieces are told by their key and this much of another hash, 104 bits in all.
-DIGEST_BITS = 40
-_PIECE = ["key", "digest", "place"]
+_PIECE = ["key", "digest", "check", "place"]
+#: Another value for each byte, which makes a second hash independent of the first.
+_OTHER_BYTES = np.argsort(mix(np.arange(256, dtype=np.uint64))).astype(np.uint8)
 #: Most strings that one piece stands for.
 PIECE_STRINGS = 64
 #: Bytes of distinct pieces that are sorted at once.
@@ -150,16 +151,90 @@ def earliest_owners(pieces: list[bytes], owners: np.ndarray) -> list[np.ndarray]
     return [least[a : a + n - MATCH_BYTES + 1] for a, n in zip(begins.tolist(), lengths.tolist(), strict=True)]
 
 
-def _pieces_of(texts: pa.Array) -> pa.Array:
-    """Key, digest and place (first string and number of strings) of all pieces of each text."""
+def short(keys: np.ndarray) -> np.ndarray:
+    """The low 32 bits of keys."""
+    return keys.astype(np.int32)
+
+
+def _deal_keys(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Keys with the documents that have them, packed by ``part`` (of ``parts``); equal keys have equal parts.
+
+    Within a part 32 bits of a key do: parts grow in number, not in size, and a chance
+    match only lets a piece through to the comparison.
+
+    Where several documents of a batch share a key, that it recurs is ``known``: those
+    pairs stay together, and only one of them goes where the key is looked for. So a
+    key that very many documents have never fills a part.
+    """
+    for batch in (b for b in batches if b.num_rows):
+        uids = batch["uid"].to_numpy()
+        pairs = []
+        for row, offsets, data in text_blocks(batch["text"]):
+            keys, first, _ = string_keys(data, offsets)
+            pairs.append(np.stack([keys.view(np.int64), uids[row + np.searchsorted(offsets, first, "right") - 1]]))
+        key, uid = np.concatenate(pairs, axis=1)
+        order = np.lexsort((uid, key))
+        key, uid = key[order], uid[order]
+        other = np.append(True, (key[1:] != key[:-1]) | (uid[1:] != uid[:-1]))[: len(key)]
+        key, uid = key[other], uid[other]
+        new = np.append(True, key[1:] != key[:-1])[: len(key)]
+        shared = (~new) | np.append(~new[1:], False)[: len(key)]
+        for known, some in ((True, shared), (False, new)):
+            part = (mix(key[some].view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+            order = np.lexsort((uid[some], part))
+            bounds = np.flatnonzero(np.diff(part[order], prepend=-1))
+            offsets = pa.array(np.append(bounds, len(order)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(c[some][order])) for c in (uid, short(key))]
+            goes_to = part[order][bounds]
+            if known:  # any task can hand these on
+                goes_to = (goes_to + int(uids[0])) % parts
+            flags = pa.array([known] * len(bounds), pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(goes_to), flags, *lists], ["part", "known", "uid", "key"])
+
+
+def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of each document that other documents have too."""
+
+    def by_document(uid: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+        order = np.argsort(uid, kind="stable")
+        bounds = np.flatnonzero(np.append(True, np.diff(uid[order]) != 0)[: len(uid)])
+        keys = pa.ListArray.from_arrays(pa.array(np.append(bounds, len(uid)), pa.int32()), pa.array(key[order]))
+        return pa.RecordBatch.from_arrays([pa.array(uid[order][bounds]), keys], ["uid", "keys"])
+
+    held = [[np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]]
+    for batch in batches:
+        known = batch["known"]
+        told = batch.filter(known)
+        if told.num_rows:
+            yield by_document(*[told[c].flatten().to_numpy() for c in ("uid", "key")])
+        sought = batch.filter(pc.invert(known))
+        part = np.repeat(sought["part"].to_numpy(), sought["key"].value_lengths().to_numpy())
+        for column, values in zip(held, (*[sought[c].flatten().to_numpy() for c in ("uid", "key")], part), strict=True):
+            column.append(values)
+    uid, key, part = map(np.concatenate, held)
+    order = np.lexsort((key, part))
+    uid, key, part = uid[order], key[order], part[order]
+    same = (key[1:] == key[:-1]) & (part[1:] == part[:-1])
+    again = np.append(False, same)[: len(key)] | np.append(same, False)[: len(key)]
+    yield by_document(uid[again], key[again])
+
+
+def _pieces_of(texts: pa.Array, recurring: pa.Array) -> pa.Array:
+    """Key, two digests and place (first string and number of strings) of each text's pieces with a recurring key."""
     parts = []
-    for _, offsets, data in text_blocks(texts):
+    for row, offsets, data in text_blocks(texts):
         keys, first, count = string_keys(data, offsets)
-        digests = RollingHash(data).of(first, first + count + MATCH_BYTES - 1) >> np.uint64(64 - DIGEST_BITS)
         rows = np.searchsorted(offsets, first, "right") - 1
+        own = recurring.slice(row, len(offsets) - 1)
+        wanted = np.stack([own.flatten().to_numpy(), np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())])
+        pair = lambda key, of: (of << 32) + key
+        kept = np.isin(pair(short(keys), rows), pair(*wanted))
+        keys, first, count, rows = keys[kept], first[kept], count[kept], rows[kept]
+        ends = first + count + MATCH_BYTES - 1
+        digests = [RollingHash(d).of(first, ends).view(np.int64) for d in (data, _OTHER_BYTES[data])]
         bounds = np.searchsorted(rows, np.arange(len(offsets)))
         place = (first - offsets[rows]) * 128 + count
-        fields = [pa.array(keys.view(np.int64)), pa.array(digests.view(np.int64)), pa.array(place)]
+        fields = [pa.array(column) for column in (keys.view(np.int64), *digests, place)]
         parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(fields, _PIECE)))
     kind = pa.list_(pa.struct([(name, pa.int64()) for name in _PIECE]))
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
@@ -172,21 +247,21 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first of each kind is compared where its key has several kinds, or where the rows
     of its key may go on in another task. All others are dropped.
     """
-    names = ["key", "digest", "owner", "uid", "place"]
-    held = [np.zeros(0, np.int64)] * 5
+    names = ["key", "digest", "check", "owner", "uid", "place"]
+    held = [np.zeros(0, np.int64)] * 6
     edge = None  # the key that an earlier task may hold rows of
 
     def marks(columns: list[np.ndarray], repeated: np.ndarray) -> pa.RecordBatch:
-        key, _, _, uid, place = columns
+        key, *_, uid, place = columns
         return pa.RecordBatch.from_arrays([pa.array(c) for c in (uid, key, place, repeated)], ["uid", "key", "place", "repeated"])
 
     for batch in (b for b in batches if b.num_rows):
         rows = [np.concatenate([h, batch[n].to_numpy()]) for h, n in zip(held, names, strict=True)]
-        order = np.lexsort((rows[2], rows[1], rows[0]))
-        key, digest, owner, *_ = rows = [c[order] for c in rows]
+        order = np.lexsort(rows[3::-1])
+        key, digest, check, owner, *_ = rows = [c[order] for c in rows]
         edge = batch["key"][0].as_py() if edge is None else edge
         new_key = np.append(True, key[1:] != key[:-1])
-        new_kind = np.append(True, digest[1:] != digest[:-1]) | new_key
+        new_kind = np.append(True, (digest[1:] != digest[:-1]) | (check[1:] != check[:-1])) | new_key
         least = owner[np.flatnonzero(new_kind)][np.cumsum(new_kind) - 1]
         repeated = owner > least
         kinds = np.bincount(np.cumsum(new_key) - 1, new_kind)[np.cumsum(new_key) - 1]
@@ -245,17 +320,29 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def find_repeats(documents: DataFrame) -> DataFrame:
     """Every document as ``row`` with ``repeats``, its byte spans (``start``, ``end``) that repeat others."""
-    pieces_of = F.arrow_udf(_pieces_of, "array<struct<key:bigint,digest:bigint,place:bigint>>")
-    owner = F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("owner")
+    fields = ",".join(f"{name}:bigint" for name in _PIECE)
+    pieces_of = F.arrow_udf(_pieces_of, f"array<struct<{fields}>>")
     texts = documents.select(F.xxhash64("doc_id", "text").alias("uid"), F.struct("*").alias("row"))
-    keys = documents.select(F.xxhash64("doc_id", "text").alias("uid"), owner, F.explode(pieces_of("text")).alias("of"))
+    parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    recurring = (
+        texts.select("uid", F.coalesce("row.text", F.lit("")).alias("text"))
+        .mapInArrow(lambda batches: _deal_keys(batches, parts), "part bigint, known boolean, uid array<bigint>, key array<int>")
+        .repartition("part")
+        .mapInArrow(_recurring, "uid bigint, keys array<int>")
+        .repartition("uid")
+        .groupBy("uid")
+        .agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    )
+    owner = F.coalesce("row.doc_id", F.lit(LAST_ID)).cast("long").alias("owner")
+    pieces = texts.join(recurring, "uid").select("uid", owner, F.explode(pieces_of("row.text", "keys")).alias("of"))
     judged = (
-        keys.select("of.key", "of.digest", "owner", "uid", "of.place")
+        pieces.select("of.key", "of.digest", "of.check", "owner", "uid", "of.place")
         .repartitionByRange("key", "owner")
         .sortWithinPartitions("key", "owner")
         .mapInArrow(_judge, "uid bigint, key bigint, place bigint, repeated boolean")
     )
-    marks = judged.groupBy("uid").agg(F.collect_list(F.struct("key", "place", "repeated")).alias("marks"))
+    # Rows go to their documents as they are; lists would be larger.
+    marks = judged.repartition("uid").groupBy("uid").agg(F.collect_list(F.struct("key", "place", "repeated")).alias("marks"))
     marked = texts.join(marks, "uid", "left")
 
     @F.arrow_udf("array<struct<key:bigint,start:bigint,piece:binary>>")
@@ -282,7 +369,7 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         .sortWithinPartitions("key", "owner")
         .mapInArrow(_repeats, "uid bigint, start bigint, end bigint")
     )
-    spans = found.groupBy("uid").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = found.repartition("uid").groupBy("uid").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     start = lambda m: F.floor(m["place"] / 128)
     whole = F.transform(
         F.filter("marks", lambda m: m["repeated"]),

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from macropanel.llm import decontaminate, fingerprints, licenses, near_duplicates, pii, repeated_text
@@ -207,3 +208,19 @@ def test_texts_under_one_id_are_all_kept(spark, documents):
     texts = ["one two three four five six", "red green blue white black grey"]
     rows = documents([(1, texts[0]), (1, texts[1]), (2, texts[1]), (1, texts[0])])
     assert sorted(r.text for r in near_duplicates.drop_near_duplicates(rows).collect()) == texts
+
+
+def test_repeats_across_a_very_long_text(spark, documents):
+    long = "".join(random.choice("abcdefgh ") for _ in range(1_300_000))
+    passage = "x" * 3 + long[1_200_000:1_200_070] + "y" * 9
+    rows = [(1, long), (2, passage), (3, long[:60] + "é" + long[50:99]), (4, None), (5, long[-50:])]
+    left = {r.doc_id: r.text for r in repeated_text.remove_repeats(documents(rows)).collect()}
+    assert left == {1: long, 2: "x" * 3 + "y" * 9, 3: "é" + long[50:99], 4: None, 5: ""}
+
+
+def test_different_pieces_with_one_digest_are_compared():
+    names = ["key", "digest", "check", "owner", "uid", "place"]
+    rows = [(5, 7, 1, 1, 11, 1), (5, 7, 2, 2, 12, 1), (5, 7, 2, 3, 13, 1)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
+    judged = [(r["uid"], r["repeated"]) for b in repeated_text._judge(iter([batch])) for r in b.to_pylist()]
+    assert sorted(judged) == [(11, False), (12, False), (13, True)]
