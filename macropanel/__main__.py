@@ -38,7 +38,7 @@ def moment(text: str) -> datetime:
     return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
 
 
-PARAMETERS = {"source_label": str, "run_time": moment, "as_of": moment, "since": moment, "base_url": str, "partitions": int}
+PARAMETERS = {"source_label": str, "run_time": moment, "as_of": moment, "since": moment, "base_url": str, "partitions": int, "max_attempts": int}
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -27,8 +27,10 @@ from macropanel.plans import comparison as CMP
 from macropanel.plans import incremental as INC
 from macropanel.plans import outlook as O
 from macropanel.plans import pipeline as PL
+from macropanel.plans import series as SE
 from macropanel.plans import star as ST
 from macropanel.session import job_folder
+from macropanel.sources import fetching as FE
 from macropanel.sources import payloads as P
 from macropanel.sources import readings as R
 from macropanel.sources import registry as REG
@@ -276,6 +278,16 @@ def peer_economies(spark: SparkSession, d: str) -> DataFrame:
     return CMP.peer_economies(WH.read_version(spark, folder, "entity_profiles", run_id))
 
 
+def structural_breaks(spark: SparkSession, d: str) -> DataFrame:
+    """Periods of steady level of every entity's indicator series."""
+    return SE.structural_breaks(read_table(spark, d, "wide_panel"))
+
+
+def inflation_around_depreciation(spark: SparkSession, d: str) -> DataFrame:
+    """Median inflation in the years before and after a sharp currency depreciation."""
+    return SE.inflation_around_depreciation(read_table(spark, d, "wide_panel"))
+
+
 # Quality checks.
 
 
@@ -540,6 +552,16 @@ def fetch_payloads(
     return P.land_payloads(spark, fetched, job_folder(spark, "fetch_payloads", d))
 
 
+def resumable_fetch_run(
+    spark: SparkSession, d: str, base_url: str = DEFAULT_BASE_URL, max_attempts: int = FE.MAX_ATTEMPTS
+) -> DataFrame:
+    """Request every series over HTTP with retries, going on where a stopped run left off; one row per request."""
+    manifest, folder = request_manifest(spark, d, base_url), job_folder(spark, "resumable_fetch_run", d)
+    for _ in FE.fetch_with_retries(spark, manifest, folder, max_attempts=max_attempts):
+        pass
+    return FE.request_outcomes(manifest, FE.landed_attempts(spark, folder))
+
+
 def service_refresh_run(
     spark: SparkSession,
     d: str,

@@ -103,6 +103,16 @@ def current_run(spark: SparkSession, warehouse: str, table: str) -> str | None:
     return row["r"] if row is not None else None
 
 
+def read_all(spark: SparkSession, warehouse: str, table: str, schema: T.StructType) -> DataFrame:
+    """Rows of all committed versions of ``table`` with their ``run_id``, for tables that grow by one version per run."""
+    with_run = T.StructType([*schema.fields, T.StructField("run_id", T.StringType())])
+    runs = complete_loads(spark, warehouse, [table])
+    if not runs:
+        return spark.createDataFrame([], with_run)
+    paths = [table_version_path(warehouse, table, run_id) for run_id in runs]
+    return spark.read.schema(with_run).option("basePath", f"{warehouse}/{table}").parquet(*paths)
+
+
 def read_current(spark: SparkSession, warehouse: str, table: str, schema: T.StructType) -> DataFrame:
     """Current version of ``table`` with its declared schema; empty and typed when absent."""
     run_id = current_run(spark, warehouse, table)
