@@ -9,18 +9,21 @@ from macropanel.sources import fetching as FE
 CATALOG_ROWS = [(f"E{i}", code, "x", f"https://svc.invalid/{i}/{code}") for i in range(12) for code in ("A", "B")]
 
 
-def flaky():
-    """Entity n fails n % 5 times before it answers; E11 times out for ever."""
+def flaky_service():
+    """A transport factory: entity n fails n % 5 times before it answers; E11 times out for ever."""
 
-    def get(request):
-        n = int(request["entity"][1:])
-        if n == 11:
-            return None, None, "timed out"
-        if request["n_attempts"] < n % 5:
-            return 503, None, "busy"
-        return (404, None, "missing") if n == 10 else (200, f"body {request['code']}", None)
+    def connect():
+        def get(request):
+            n = int(request["entity"][1:])
+            if n == 11:
+                return None, None, "timed out"
+            if request["n_attempts"] < n % 5:
+                return 503, None, "busy"
+            return (404, None, "missing") if n == 10 else (200, f"body {request['code']}", None)
 
-    return get
+        return get
+
+    return connect
 
 
 def test_where_a_run_stops_changes_nothing(spark, scratch):
@@ -28,7 +31,7 @@ def test_where_a_run_stops_changes_nothing(spark, scratch):
     results = []
     for stops in ([], [1], [2, 1, 3]):
         folder = f"{scratch}/fetch{len(results)}"
-        start = lambda: FE.fetch_with_retries(spark, manifest, folder, flaky, batch_requests=9, wait_seconds=0)
+        start = lambda: FE.fetch_with_retries(spark, manifest, folder, flaky_service(), batch_requests=9, wait_seconds=0)
         for stop in stops:
             assert len(list(itertools.islice(start(), stop))) == stop
         list(start())
