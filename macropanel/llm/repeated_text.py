@@ -169,7 +169,7 @@ def _deal_keys(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Rec
     for batch in (b for b in batches if b.num_rows):
         uids = batch["uid"].to_numpy()
         pairs = []
-        for row, offsets, data in text_blocks(batch["text"]):
+        for row, offsets, data in text_blocks(batch["row"].field("text")):
             keys, first, _ = string_keys(data, offsets)
             pairs.append(np.stack([keys.view(np.int64), uids[row + np.searchsorted(offsets, first, "right") - 1]]))
         key, uid = np.concatenate(pairs, axis=1)
@@ -253,6 +253,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def marks(columns: list[np.ndarray], repeated: np.ndarray) -> pa.RecordBatch:
         key, *_, uid, place = columns
+        key = np.where(repeated, 0, key)  # not needed any more, and zeros pack well
         return pa.RecordBatch.from_arrays([pa.array(c) for c in (uid, key, place, repeated)], ["uid", "key", "place", "repeated"])
 
     for batch in (b for b in batches if b.num_rows):
@@ -318,14 +319,25 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spans()
 
 
+def whole_copies(documents: DataFrame) -> DataFrame:
+    """``uid`` of each document whose whole text a smaller id has too."""
+    owner = F.coalesce("doc_id", F.lit(LAST_ID)).cast("long").alias("owner")
+    digest = F.xxhash64("text").alias("digest"), F.xxhash64(F.lit("another"), "text").alias("check")
+    long = documents.where(F.octet_length("text") >= MATCH_BYTES)
+    rows = long.select(F.xxhash64("doc_id", "text").alias("uid"), owner, *digest)
+    first = rows.groupBy("digest", "check").agg(F.min("owner").alias("first"))
+    return rows.join(first, ["digest", "check"]).where("owner > first").select("uid").distinct()
+
+
 def find_repeats(documents: DataFrame) -> DataFrame:
     """Every document as ``row`` with ``repeats``, its byte spans (``start``, ``end``) that repeat others."""
     fields = ",".join(f"{name}:bigint" for name in _PIECE)
     pieces_of = F.arrow_udf(_pieces_of, f"array<struct<{fields}>>")
     texts = documents.select(F.xxhash64("doc_id", "text").alias("uid"), F.struct("*").alias("row"))
     parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = whole_copies(documents)
     recurring = (
-        texts.select("uid", F.coalesce("row.text", F.lit("")).alias("text"))
+        texts.join(copies, "uid", "left_anti")  # whole rows, so that all joins share one shuffle of them
         .mapInArrow(lambda batches: _deal_keys(batches, parts), "part bigint, known boolean, uid array<bigint>, key array<int>")
         .repartition("part")
         .mapInArrow(_recurring, "uid bigint, keys array<int>")
@@ -376,9 +388,10 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         lambda m: F.struct(start(m).alias("start"), (start(m) + m["place"] % 128 + MATCH_BYTES - 1).alias("end")),
     )
     none = F.from_json(F.lit("[]"), "array<struct<start:bigint,end:bigint>>")
-    return marked.join(spans, "uid", "left").select(
-        "row", F.concat(F.coalesce(whole, none), F.coalesce("spans", none)).alias("repeats")
-    )
+    all_of_it = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("row.text").cast("long").alias("end")))
+    found = marked.join(spans, "uid", "left").join(copies.withColumn("copy", F.lit(True)), "uid", "left")
+    parts = F.concat(F.coalesce(whole, none), F.coalesce("spans", none))
+    return found.select("row", F.when(F.col("copy"), all_of_it).otherwise(parts).alias("repeats"))
 
 
 def kept_bytes(text: str | None, repeats: list[dict] | None) -> tuple[bytes, int, int, int]:
