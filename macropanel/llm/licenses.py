@@ -71,14 +71,22 @@ def word_grams(texts: pa.Array) -> pa.Array:
 
 
 def merge_diagonals(votes: list[dict]) -> list[tuple[int, int, int, int]]:
-    """Join neighbouring diagonals of a template: (template, begin, end, votes), ends exclusive."""
+    """Join neighbouring diagonals of a template: (template, begin, end, votes), ends exclusive.
+
+    Several notices can be open at once, so a phrase that recurs within a notice, on a far
+    diagonal, doesn't part what stands on both sides of it.
+    """
     merged: list[list[int]] = []
+    open_: list[list[int]] = []
     for v in sorted(votes, key=lambda v: (v["template"], v["first"], v["diagonal"])):
-        last = merged[-1] if merged else None
-        if last and last[0] == v["template"] and 0 < abs(v["diagonal"] - last[4]) <= MAX_DRIFT and v["first"] <= last[2] + MAX_DRIFT:
-            last[2], last[3], last[4] = max(last[2], v["last"] + GRAM_WORDS), last[3] + v["votes"], v["diagonal"]
+        open_ = [m for m in open_ if m[0] == v["template"] and v["first"] <= m[2] + MAX_DRIFT]
+        near = [m for m in open_ if 0 < abs(v["diagonal"] - m[4]) <= MAX_DRIFT]
+        if near:
+            to = min(near, key=lambda m: abs(v["diagonal"] - m[4]))
+            to[2], to[3], to[4] = max(to[2], v["last"] + GRAM_WORDS), to[3] + v["votes"], v["diagonal"]
         else:
             merged.append([v["template"], v["first"], v["last"] + GRAM_WORDS, v["votes"], v["diagonal"]])
+            open_.append(merged[-1])
     return [tuple(m[:4]) for m in merged]
 
 

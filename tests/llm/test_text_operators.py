@@ -224,3 +224,17 @@ def test_different_pieces_with_one_digest_are_compared():
     batch = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
     judged = [(r["uid"], r["repeated"]) for b in repeated_text._judge(iter([batch])) for r in b.to_pylist()]
     assert sorted(judged) == [(11, False), (12, False), (13, True)]
+
+
+def test_notices_with_a_word_inserted_anywhere(spark, documents):
+    """Long notices are found with one made-up word more, wherever it stands."""
+    rows, wanted = [], []
+    for label, notice in licenses.NOTICES:
+        told = notice.split()
+        for at in range(1, len(told)) if len(told) >= 20 else ():
+            rows.append((len(rows), " ".join(["Some text.", *told[:at], "indeed", *told[at:], "More text."])))
+            wanted.append(label)
+    labels = [label for label, _ in [*licenses.PHRASES, *licenses.NOTICES]]
+    found = licenses.find_licenses(documents(rows)).collect()
+    missing = [r.row.text for r in found if wanted[r.row.doc_id] not in {labels[s.template] for s in r.found.spans}]
+    assert len(found) == len(rows) > 60 and missing == []
