@@ -25,10 +25,12 @@ from macropanel.operators import transform as TR
 from macropanel.plans import analyses as A
 from macropanel.plans import comparison as CMP
 from macropanel.plans import incremental as INC
+from macropanel.plans import lineage as LI
 from macropanel.plans import outlook as O
 from macropanel.plans import pipeline as PL
 from macropanel.plans import series as SE
 from macropanel.plans import star as ST
+from macropanel.plans import twins as TW
 from macropanel.session import job_folder
 from macropanel.sources import fetching as FE
 from macropanel.sources import payloads as P
@@ -288,6 +290,11 @@ def inflation_around_depreciation(spark: SparkSession, d: str) -> DataFrame:
     return SE.inflation_around_depreciation(read_table(spark, d, "wide_panel"))
 
 
+def copied_series(spark: SparkSession, d: str) -> DataFrame:
+    """Entities whose series of an indicator is nearly the same as another entity's."""
+    return TW.find_copied_series(spark, read_table(spark, d, "wide_panel"), job_folder(spark, "copied_series", d))
+
+
 # Quality checks.
 
 
@@ -645,3 +652,12 @@ def stage_counts(spark: SparkSession, d: str) -> DataFrame:
     """Rows per entity at each stage of a whole refresh."""
     return _refresh(spark, d, "stage_counts").stages
 
+
+def fact_cell_lineage(spark: SparkSession, d: str) -> DataFrame:
+    """Origin of every number of the refreshed facts: response, stand-in row or debt lookup, and the year observed."""
+    folder, catalog = job_folder(spark, "fact_cell_lineage", d), _catalog(spark, d)
+    run_id = WH.publish(spark, folder, {PL.SERIES_STATUS_TABLE: _status(spark, d)})
+    status = WH.read_version(spark, folder, PL.SERIES_STATUS_TABLE, run_id)
+    aligned = P.align_indicators(P.decode_status(status, catalog))
+    panel = P.seed_fallback(aligned, status, read_table(spark, d, "wide_panel"), read_table(spark, d, "economies"))
+    return LI.cell_lineage(panel, read_table(spark, d, "debt_lookup"), status, catalog)

@@ -137,3 +137,15 @@ SELECT * FROM (
   WHERE old_value IS NOT NULL AND indicator IN ('{C.INFLATION}', '{C.DEBT}')
 ) WHERE old_label <> new_label
 """
+
+OVERDUE_SERIES_SQL = f"""
+WITH arrivals AS (SELECT DISTINCT entity, indicator, received_at FROM {_VALID}),
+gaps AS (
+  SELECT entity, indicator, received_at AS silent_since,
+         lead(received_at) OVER (PARTITION BY entity, indicator ORDER BY received_at) AS resumed_at,
+         max(received_at) OVER () AS latest
+  FROM arrivals)
+SELECT entity, indicator, silent_since, silent_since + INTERVAL 8760 HOUR AS alert_at, resumed_at
+FROM gaps
+WHERE coalesce(resumed_at, latest) > silent_since + INTERVAL 8760 HOUR
+"""

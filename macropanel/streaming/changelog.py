@@ -73,6 +73,7 @@ def current_rows(
     schema: T.StructType,
     keys: list[str],
     newest: tuple[str, ...] = ("batch_id",),
+    before_batch: int | None = None,
 ) -> DataFrame:
     """Per key, the row of the changelog at ``path`` greatest in ``newest``; empty if none.
 
@@ -80,7 +81,9 @@ def current_rows(
     name its columns, and may then arrive in any order.
 
     Reads the latest committed snapshot (see :func:`compact`), if any, and only
-    the batches after it; partition pruning on ``batch_id`` skips the rest.
+    the batches after it; partition pruning on ``batch_id`` skips the rest. With
+    ``before_batch`` only batches before that one count, and snapshots of later ones
+    must not exist.
     """
     from macropanel.sources import warehouse as WH
 
@@ -92,6 +95,8 @@ def current_rows(
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         snapshot = spark.read.schema(full).parquet(WH.table_version_path(_snapshots(path), "snapshot", upto))
         log = snapshot.unionByName(log.where(F.col("batch_id") > int(upto)))
+    if before_batch is not None:
+        log = log.where(F.col("batch_id") < before_batch)
     return _latest_per_key(log, schema, keys, list(newest))
 
 

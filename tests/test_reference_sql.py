@@ -12,8 +12,10 @@ from macropanel.sources import payloads_sql as PS
 from macropanel.sources import readings_sql as RS
 from macropanel.streaming import payloads as SP
 from macropanel.streaming import readings as SR
+from macropanel.streaming import silence as SI
 
 CASES = [
+    (SI.overdue_series_alerts_job, RS.OVERDUE_SERIES_SQL),
     (jobs.transform_panel, S.TRANSFORM_PANEL_SQL),
     (jobs.load_fact, S.TRANSFORM_PANEL_SQL),
     (jobs.macro_summary_report, S.MACRO_SUMMARY_REPORT_SQL),
