@@ -16,6 +16,7 @@ import sys
 from datetime import datetime, timezone
 
 from macropanel import jobs
+from macropanel.streaming import maintenance as stream_maintenance
 from macropanel.streaming import payloads as stream_payloads
 from macropanel.streaming import readings as stream_readings
 from macropanel.streaming import silence as stream_silence
@@ -30,6 +31,7 @@ def available_jobs() -> dict:
     found["readings_stream_latest"] = stream_readings.readings_stream_latest_job
     found["arrival_daily_counts"] = stream_readings.arrival_daily_counts_job
     found["overdue_series_alerts"] = stream_silence.overdue_series_alerts_job
+    found["stream_store_compaction"] = stream_maintenance.stream_store_compaction_job
     found["payload_stream_ingest"] = stream_payloads.payload_stream_ingest_job
     return dict(sorted(found.items()))
 

@@ -24,6 +24,7 @@ from macropanel.operators import quality as Q
 from macropanel.operators import transform as TR
 from macropanel.plans import analyses as A
 from macropanel.plans import comparison as CMP
+from macropanel.plans import estimates as ES
 from macropanel.plans import incremental as INC
 from macropanel.plans import lineage as LI
 from macropanel.plans import outlook as O
@@ -295,6 +296,11 @@ def copied_series(spark: SparkSession, d: str) -> DataFrame:
     return TW.find_copied_series(spark, read_table(spark, d, "wide_panel"), job_folder(spark, "copied_series", d))
 
 
+def missing_indicator_estimates(spark: SparkSession, d: str) -> DataFrame:
+    """Estimates of the indicators that an entity has no value of, for each year it lists."""
+    return ES.missing_indicator_estimates(read_table(spark, d, "wide_panel"), read_table(spark, d, "economies"))
+
+
 # Quality checks.
 
 

@@ -127,6 +127,16 @@ def _folder(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def note_output(path: str) -> None:
+    """Note that this process writes the folder ``path``, so that it may remove it later."""
+    _own.add(path)
+
+
+def own_outputs(folder: str) -> list[str]:
+    """Folders directly under ``folder`` that this process wrote and has not removed."""
+    return sorted(path for path in _own if path.rsplit("/", 1)[0] == folder)
+
+
 def remove_own_output(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote in the current run (never an input or a setting)."""
     if path not in _own:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from macropanel.sources import warehouse as WH
+
 
 def stream_reader(spark: SparkSession, schema: T.StructType, path: str, max_files_per_trigger: int | None = None):
     """A file stream reader over ``path`` with a declared schema.
@@ -40,6 +42,7 @@ def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = N
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
+        WH.note_output(f"{path}/batch_id={batch_id}")
         rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
@@ -85,8 +88,6 @@ def current_rows(
     ``before_batch`` only batches before that one count, and snapshots of later ones
     must not exist.
     """
-    from macropanel.sources import warehouse as WH
-
     log = _log(spark, path, schema)
     if log is None:
         return spark.createDataFrame([], schema)
@@ -105,18 +106,35 @@ def compact(
 ) -> int | None:
     """Publish the current rows up to the latest batch as a snapshot; returns that batch id.
 
-    Later reads scan one row per key from the snapshot plus the newer batches.
-    The snapshot is committed like a warehouse table, so a stop part-way leaves
-    the previous snapshot in use; nothing is deleted.
+    Later reads scan one row per key from the snapshot plus the newer batches. The
+    snapshot is committed like a warehouse table, so a stop part-way leaves the previous
+    one in use, or the new one beside batches that reads skip from then on. What the
+    snapshot replaces is removed afterwards as far as this process wrote it. Run it
+    between batches and while nothing reads the store. The streams' own progress isn't touched.
     """
-    from macropanel.sources import warehouse as WH
-
     log = _log(spark, path, schema)
     if log is None:
         return None
+    done = WH.current_run(spark, _snapshots(path), "snapshot")
     upto = log.agg(F.max("batch_id").alias("m")).first()["m"]
-    if upto is None:
+    if upto is not None and (done is None or upto > int(done)):
+        current = current_rows(spark, path, schema, keys, newest).withColumn("batch_id", F.lit(upto).cast("long"))
+        done = WH.publish(spark, _snapshots(path), {"snapshot": current}, run_id=f"{upto:020d}")
+    if done is None:
         return None
-    current = current_rows(spark, path, schema, keys, newest).withColumn("batch_id", F.lit(upto).cast("long"))
-    WH.publish(spark, _snapshots(path), {"snapshot": current}, run_id=f"{upto:020d}")
-    return int(upto)
+    WH.clean_up(spark, _snapshots(path), ["snapshot"], keep=1)
+    for batch in WH.own_outputs(path):
+        if int(batch.rsplit("=", 1)[1]) <= int(done):
+            WH.remove_own_output(spark, batch)
+    return int(done)
+
+
+def superseded_rows(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> int:
+    """Rows stored at ``path`` beyond one per key: those that no read of the current rows gives any more."""
+    stored = [rows for rows in (_log(spark, path, schema), _log(spark, f"{_snapshots(path)}/snapshot", schema)) if rows is not None]
+    if not stored:
+        return 0
+    counts = [rows.groupBy(*keys).count() for rows in stored]
+    total = counts[0] if len(counts) == 1 else counts[0].unionByName(counts[1])
+    per_key = total.groupBy(*keys).agg(F.sum("count").alias("rows"))
+    return per_key.agg(F.coalesce(F.sum(F.col("rows") - 1), F.lit(0))).first()[0]

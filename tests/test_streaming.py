@@ -161,3 +161,34 @@ def test_compaction_keeps_current_values(spark):
         q.awaitTermination()
     final = sorted(tuple(r) for r in SR.current_latest(spark, out, _economies(spark)).collect())
     assert final == _batch_latest(spark, PART1 + PART2 + PART3)
+
+
+def test_compaction_removes_what_it_replaces_and_may_stop_halfway(spark, monkeypatch):
+    from macropanel.sources import warehouse as WH
+    from macropanel.streaming import changelog as CL
+
+    path = tempfile.mkdtemp(prefix="log-", dir="/tmp") + "/daily"
+    write = CL.batch_writer(path)
+    day = T0.date()
+
+    def batch(number, *counts):
+        write(spark.createDataFrame([(day, source, n, n) for source, n in counts], SR.DAILY_SCHEMA), number)
+
+    def current():
+        return sorted((r.source, r.n_readings) for r in CL.current_rows(spark, path, SR.DAILY_SCHEMA, SR.DAILY_KEYS).collect())
+
+    left = lambda: CL.superseded_rows(spark, path, SR.DAILY_SCHEMA, SR.DAILY_KEYS)
+    batch(0, ("a", 1), ("b", 1))
+    batch(1, ("a", 2))
+    assert left() == 1
+    with monkeypatch.context() as stopped:
+        stopped.setattr(WH, "own_outputs", lambda folder: [])
+        CL.compact(spark, path, SR.DAILY_SCHEMA, SR.DAILY_KEYS)
+    assert current() == [("a", 2), ("b", 1)] and left() == 3
+    for _ in range(2):
+        assert CL.compact(spark, path, SR.DAILY_SCHEMA, SR.DAILY_KEYS) == 1
+        assert current() == [("a", 2), ("b", 1)] and left() == 0
+    batch(2, ("b", 5), ("c", 1))
+    assert current() == [("a", 2), ("b", 5), ("c", 1)] and left() == 1
+    assert CL.compact(spark, path, SR.DAILY_SCHEMA, SR.DAILY_KEYS) == 2
+    assert current() == [("a", 2), ("b", 5), ("c", 1)] and left() == 0
