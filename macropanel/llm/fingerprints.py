@@ -19,10 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from macropanel.llm.components import checkpointed
 from macropanel.llm.hamming import block_keys, distance
 from macropanel.llm.text import LOWER, RollingHash, find_words, gram_hashes, text_blocks
 
 BYTE_BITS = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.float64)
+#: Bits in which the fingerprints of near documents differ at most.
+RADIUS = 4
+#: The report searches for documents near every one whose id is a multiple of this.
+SEARCH_EVERY = 50
+#: Queries whose keys are broadcast, at most about 20 MB of them.
+BROADCAST_QUERIES = 30_000
 #: Documents are put in order in ranges of about this many rows.
 RANGE_ROWS = 5_000
 
@@ -62,16 +69,33 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - distance(a, b) / 64
 
 
-def within_radius(queries: DataFrame, known: DataFrame, radius: int = 4) -> DataFrame:
-    """Distinct pairs of a query and a known ``fingerprint`` at most ``radius`` bits apart, with ``bits``."""
+def within_radius(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Distinct pairs of a query and a known ``fingerprint`` at most ``radius`` bits apart, with ``bits``.
+
+    Up to ``BROADCAST_QUERIES`` different queries are sent to all tasks, so the tables of
+    the known fingerprints need no shuffle; more are joined by key.
+    """
     entries = lambda rows, name: rows.select(F.col("fingerprint").alias(name)).distinct().select(
         name, F.explode(block_keys(F.col(name), radius)).alias("key")
     )
+    asked = entries(queries, "query")
+    if queries.select("fingerprint").distinct().count() <= BROADCAST_QUERIES:
+        asked = F.broadcast(asked)
     bits = distance(F.col("query"), F.col("fingerprint"))
-    pairs = entries(queries, "query").join(entries(known, "fingerprint"), "key").where(bits <= radius)
+    pairs = entries(known, "fingerprint").join(asked, "key").where(bits <= radius)
     return pairs.select("query", "fingerprint", bits.alias("bits")).distinct()
 
 
+def near_counts(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """For each distinct ``fingerprint`` of ``queries``, how many rows of ``known`` are within the radius (``n_near``).
+
+    Rows of equal fingerprints are counted before the search, so a large group of copies is one entry.
+    """
+    sizes = known.groupBy("fingerprint").agg(F.count("*").alias("rows"))
+    pairs = within_radius(queries, sizes, radius).join(sizes, "fingerprint")
+    return pairs.groupBy("query").agg(F.sum("rows").alias("n_near")).withColumnRenamed("query", "fingerprint")
+
+
 def with_next_text(documents: DataFrame) -> DataFrame:
     """Add ``next_text``, the text of the row with the next smaller id; the last row gets the first's.
 
@@ -110,24 +134,33 @@ def edited_text(text: Column, next_text: Column) -> Column:
 
 
 def fingerprint_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How near each document's fingerprint stays to an edited copy's, and to another document's."""
+    """How near each document's fingerprint stays to an edited copy's, and to another document's.
+
+    ``n_near`` is the number of documents whose fingerprints lie within the radius, the
+    document itself included, for every document whose id is a multiple of ``SEARCH_EVERY``.
+    """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     rows = with_next_text(documents).withColumn("edited", edited_text(F.col("text"), F.col("next_text")))
-    rows = rows.select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        text_fingerprint("text").alias("own"),
-        text_fingerprint("edited").alias("changed"),
-        text_fingerprint("next_text").alias("next"),
+    rows = checkpointed(
+        rows.select(
+            "doc_id",
+            F.length("text").cast("long").alias("n_chars"),
+            F.sha2("edited", 256).alias("edited_sha256"),
+            text_fingerprint("text").alias("fingerprint"),
+            text_fingerprint("edited").alias("changed"),
+            text_fingerprint("next_text").alias("next"),
+        )
     )
+    searched = F.col("doc_id") % SEARCH_EVERY == 0
+    near = near_counts(rows.where(searched).select("fingerprint"), rows.select("fingerprint"))
     written = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
-    return rows.select(
+    return rows.join(near, "fingerprint", "left").select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        written("own").alias("fingerprint"),
+        written("fingerprint").alias("fingerprint"),
         written("changed").alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"),
+        likeness(F.col("fingerprint"), F.col("changed")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next")).alias("near_next"),
+        F.when(searched, F.col("n_near")).alias("n_near"),
     )
