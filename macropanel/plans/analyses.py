@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from macropanel import catalog as C
 from macropanel.functions import labels as L
 from macropanel.functions.rounding import exact_mean, r2, round_half_away
+from macropanel.functions.statistics import correlation
 
 
 def macro_summary_report(fact: DataFrame) -> DataFrame:
@@ -265,12 +266,10 @@ def inflation_fx_correlation(fact: DataFrame) -> DataFrame:
     Null where it is not defined: for a single pair, or when either series is constant.
     """
     pairs = fact.where(F.col(C.INFLATION).isNotNull() & F.col("fx_yoy_change_pct").isNotNull())
-    grouped = pairs.groupBy("entity").agg(
+    return pairs.groupBy("entity").agg(
         F.count(F.lit(1)).alias("n_pairs"),
-        F.corr(C.INFLATION, "fx_yoy_change_pct").alias("_corr"),
+        correlation(C.INFLATION, "fx_yoy_change_pct").alias("correlation"),
     )
-    corr = F.nanvl(F.col("_corr"), F.lit(None).cast("double"))
-    return grouped.select("entity", "n_pairs", corr.alias("correlation"))
 
 
 def debt_alert_tiers(fact: DataFrame) -> DataFrame:

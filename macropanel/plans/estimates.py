@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macropanel import catalog as C
+from macropanel.functions.statistics import correlation
 from macropanel.operators.transform import analysis_window
 from macropanel.plans.series import observed_values
 from macropanel.sources.readings import pivot_indicators
@@ -56,7 +57,7 @@ def correlations(distances: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     row = distances.agg(
         F.count_distinct("entity").alias("n"),
         *[F.stddev_pop(c).alias(f"sd_{c}") for c in C.INDICATORS],
-        *[F.corr(C.INDICATORS[i], C.INDICATORS[j]).alias(f"corr_{i}_{j}") for i, j in pairs],
+        *[correlation(C.INDICATORS[i], C.INDICATORS[j]).alias(f"corr_{i}_{j}") for i, j in pairs],
     ).first()
     spread = np.array([row[f"sd_{c}"] or 0.0 for c in C.INDICATORS])
     matrix = np.eye(len(C.INDICATORS))

@@ -173,3 +173,15 @@ def test_distress_outlook_scores_every_entity(spark):
     assert set(out) == {"A", "B"}
     assert out["A"]["distress_probability"] is None  # in distress already
     assert out["B"]["n_history"] == 0 and out["B"]["distress_probability"] == 0.5
+
+
+def test_correlation_is_null_where_a_series_is_constant(spark):
+    rates = [1.0, 2.0, 3.0, 4.5]
+    rows = [("flat", 2000 + i, full_row(**{C.FX: v})) for i, v in enumerate(rates)]
+    rows += [("even", 2000 + i, full_row(**{C.FX: v, C.INFLATION: 100.0 / v})) for i, v in enumerate(rates)]
+    rows += [("short", 2000 + i, full_row(**{C.FX: v})) for i, v in enumerate(rates[:2])]
+    out = {r["entity"]: r for r in A.inflation_fx_correlation(_fact(spark, rows)).collect()}
+    assert {e: r["n_pairs"] for e, r in out.items()} == {"flat": 3, "even": 3, "short": 1}
+    assert out["flat"]["correlation"] is None and out["short"]["correlation"] is None
+    # Changes of 100, 50 and 50 percent against inflation of 50, 33.33 and 22.22.
+    assert abs(out["even"]["correlation"] - 0.9177) < 1e-3

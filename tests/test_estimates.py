@@ -59,3 +59,9 @@ def test_rows_are_those_of_wholly_missing_indicators(spark):
     assert all(math.isfinite(v) for v in found.values())
     assert found["empty", 2005, C.FX] == 4.0 and found["B", 2001, C.INFLATION] == 1.0
     assert ES.missing_indicator_estimates(panel.limit(0), spark.createDataFrame([], C.ECONOMIES_SCHEMA)).count() == 0
+
+
+def test_estimates_from_constant_indicators(spark):
+    panel = spark.createDataFrame([(e, 2001, 1.0, 2.0, *[None] * 6) for e in "ABC"], C.WIDE_SCHEMA)
+    found = ES.missing_indicator_estimates(panel, spark.createDataFrame([], C.ECONOMIES_SCHEMA)).collect()
+    assert len(found) == 18 and all(r.estimate == 0.0 for r in found)
