@@ -4,16 +4,19 @@ Each document's set of shingles is hashed with one function, and the 64 least ha
 are retained as its sketch. Documents with equal sets form a class, so copies cost
 nothing; everything else works on classes.
 
-1. Inverted lists of retained hashes generate overlaps. A class enters only the lists of
+1. Inverted lists of retained hashes screen the classes. A class enters only the lists of
    its rarest hashes, just so many that similar classes must meet in one: two sets of
    similarity 0.8 share all but a few of their retained hashes (for sets over 51
    shingles, 32 of 64 but for a chance below one in a billion; smaller sets exactly).
-   So a passage that many documents share brings none of them together.
-2. The least hashes of the union estimate the similarity of such a pair from the sketches.
-3. Pairs that pass are confirmed on their full sets, made again from the texts.
+   A class that meets no other is done, and so are most documents.
+2. The full sets of the others, made again from the texts, enter lists in the same way.
+   There a fifth of a set is enough, and exact. Two members are compared only if what
+   follows their common shingle in both sets leaves room for the overlap they need, so
+   copies that were each edited much in their own places hardly ever are.
+3. Pairs are compared by their full sets.
 
 Lists never give all their pairs. First each member is compared with one hub, the
-member whose hashes are shared most. After that only members that are still in
+member whose shingles are shared most. After that only members that are still in
 different components are paired.
 
 Words are separated by ASCII white space, ASCII letters lower-cased. A text of fewer
@@ -81,60 +84,65 @@ def sketches(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFr
     return rows.select("doc_id", "text_hash", "sketch.*")
 
 
-def inverted_lists(classes: DataFrame) -> DataFrame:
-    """``value``, ``class`` and how much its hashes are shared (``weight``), for each class's rarest hashes."""
-    entries = classes.select("class", "size", F.explode("retained").alias("value"))
+def inverted_lists(sets: DataFrame, hashes: str, common: Column) -> DataFrame:
+    """Lists of classes by ``value``, in which any two that share ``common`` of their ``hashes`` meet.
+
+    Each entry has the class's ``size``, how many of its hashes are not rarer than the
+    value (``rest``, itself included) and how much its hashes are shared (``weight``).
+    """
+    entries = sets.select("class", F.explode(hashes).alias("value"))
     shared = entries.groupBy("value").agg(F.count("*").alias("rows")).where("rows > 1")
     ranked = (
         entries.join(shared, "value")
-        .groupBy("class", "size")
+        .groupBy("class")
         .agg(F.sort_array(F.collect_list(F.struct("rows", "value"))).alias("values"), F.sum(F.log("rows")).alias("weight"))
+        .join(sets.select("class", "size", F.size(hashes).alias("kept"), common.alias("common")), "class")
     )
+    # Hashes of one class alone are the rarest; they need no list.
+    alone = F.col("kept") - F.size("values")
+    listed = F.slice("values", F.lit(1), F.greatest(F.col("kept") - F.col("common") + 1 - alone, F.lit(0)).cast("int"))
+    ranked = ranked.select("class", "size", (F.col("weight") / F.col("kept")).alias("weight"), F.size("values").alias("n"), F.posexplode(listed))
+    return ranked.select("class", "size", "weight", "col.value", (F.col("n") - F.col("pos")).alias("rest"))
+
+
+def screened(classes: DataFrame) -> DataFrame:
+    """The classes whose retained hashes allow them to be similar to another one."""
     whole = math.floor(RETAINED * SIMILAR_PERCENT / 100)
-    kept = F.least("size", F.lit(RETAINED))
     common = F.when(F.col("size") <= whole, F.ceil(F.col("size") * SIMILAR_PERCENT / 100)).otherwise(SURELY_SHARED)
-    # Hashes of one class alone are the rarest; they need no list.
-    alone = kept - F.size("values")
-    listed = F.slice("values", F.lit(1), F.greatest(kept - common + 1 - alone, F.lit(0)).cast("int"))
-    values = F.transform(listed, lambda entry: entry["value"])
-    return ranked.select("class", (F.col("weight") / kept).alias("weight"), F.explode(values).alias("value"))
+    lists = checkpointed(inverted_lists(classes, "retained", common).select("value", "class"))
+    met = lists.groupBy("value").agg(F.count("*").alias("rows")).where("rows > 1")
+    return classes.join(lists.join(met, "value").select("class").distinct(), "class")
 
 
-def may_be_similar(a: str, b: str) -> Column:
-    """Whether the sketches of two classes allow them to be similar."""
-    sizes = [F.col(f"{side}.size") for side in (a, b)]
-    lists = [F.col(f"{side}.retained") for side in (a, b)]
-    both, either = F.array_intersect(*lists), F.array_sort(F.array_union(*lists))
-    last = F.get(either, F.lit(RETAINED - 1))
-    overlap = F.size(F.filter(both, lambda v: last.isNull() | (v <= last)))
-    all_retained = F.greatest(*sizes) <= RETAINED
-    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * SIMILAR_PERCENT) & F.when(
-        all_retained | last.isNull(), F.size(both) * 100 >= F.size(either) * SIMILAR_PERCENT
-    ).otherwise(overlap >= SURELY_SHARED)
-
-
-def similar_pairs(pairs: DataFrame, classes: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
-    """Of pairs of classes ``x``, ``y``, those that are similar by their full sets."""
-    a, b = classes.alias("a"), classes.alias("b")
-    near = pairs.join(a, F.col("x") == F.col("a.class")).join(b, F.col("y") == F.col("b.class"))
-    near = near.where(may_be_similar("a", "b")).select("x", "y", F.col("a.member").alias("mx"), F.col("b.member").alias("my"))
-    near = checkpointed(near)
-    needed = near.select(F.explode(F.array("mx", "my")).alias("member")).distinct()
+def full_sets(classes: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
+    """``class``, ``size`` and all ``shingles`` of each class, made from the text of its member."""
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array(list(shingle_sets(texts, shingle_words)), pa.list_(pa.int64()))
+
     member = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    texts = documents.select(member.alias("member"), "text").join(needed, "member").dropDuplicates(["member"])
-    texts = checkpointed(texts)
+    found = documents.select(member.alias("member"), "text").join(classes.select("class", "size", "member"), "member")
+    return found.dropDuplicates(["class"]).select("class", "size", shingles("text").alias("shingles"))
+
+
+def can_be_similar(a: str, b: str) -> Column:
+    """Whether two entries of a list may be the first shingle that two similar sets have in common."""
+    sizes = [F.col(f"{side}.size") for side in (a, b)]
+    most = F.least(*[F.col(f"{side}.rest") for side in (a, b)])
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * SIMILAR_PERCENT) & (
+        most * (100 + SIMILAR_PERCENT) >= (sizes[0] + sizes[1]) * SIMILAR_PERCENT
+    )
 
-    @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for one, other in zip(shingle_sets(left, shingle_words), shingle_sets(right, shingle_words), strict=True):
-            both = len(np.intersect1d(one, other, assume_unique=True))
-            found.append(100 * both >= SIMILAR_PERCENT * (len(one) + len(other) - both))
-        return pa.array(found, pa.bool_())
 
-    with_x = near.join(texts.select(F.col("member").alias("mx"), F.col("text").alias("tx")), "mx")
-    with_both = with_x.join(texts.select(F.col("member").alias("my"), F.col("text").alias("ty")), "my")
-    return checkpointed(with_both.where(similar("tx", "ty")).select("x", "y"))
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Of pairs of classes ``x``, ``y``, those that are similar."""
+    ordered = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    with_x = ordered.join(sets.select(F.col("class").alias("x"), F.col("shingles").alias("a")), "x")
+    with_both = with_x.join(sets.select(F.col("class").alias("y"), F.col("shingles").alias("b")), "y")
+    both = F.size(F.array_intersect("a", "b"))
+    either = F.size("a") + F.size("b") - both
+    return checkpointed(with_both.where(both * F.lit(100).cast("long") >= either * F.lit(SIMILAR_PERCENT).cast("long")).select("x", "y"))
 
 
 def document_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -152,21 +160,22 @@ def document_components(documents: DataFrame, shingle_words: int = SHINGLE_WORDS
             F.struct("least.doc_id", "least.text_hash").alias("member"),
         )
     )
-    lists = checkpointed(inverted_lists(classes))
-    ordered = [F.least("class", "other").alias("x"), F.greatest("class", "other").alias("y")]
+    sets = checkpointed(full_sets(screened(classes), documents, shingle_words))
+    lists = checkpointed(inverted_lists(sets, "shingles", F.ceil(F.col("size") * SIMILAR_PERCENT / 100)))
 
-    hubs = lists.groupBy("value").agg(F.max(F.struct("weight", "class"))["class"].alias("other"))
-    pairs = lists.join(hubs, "value").where("class != other").select(*ordered).distinct()
-    links = similar_pairs(pairs, classes, documents, shingle_words)
+    hub = F.max_by(F.struct("class", "size", "rest"), F.struct("weight", "class")).alias("hub")
+    beside = lists.alias("own").join(lists.groupBy("value").agg(hub), "value").where("own.class != hub.class")
+    beside = beside.where(can_be_similar("own", "hub")).select(F.col("own.class").alias("x"), F.col("hub.class").alias("y"))
+    links = similar_pairs(beside, sets)
 
     parts = connected_components(links).toDF("class", "part")
-    placed = lists.select("value", "class").join(parts, "class", "left").withColumn("part", F.coalesce("part", "class"))
+    placed = lists.join(parts, "class", "left").withColumn("part", F.coalesce("part", "class"))
     in_list = placed.groupBy("value", "part").agg(F.count("*").alias("rows"))
     largest = in_list.groupBy("value").agg(F.max(F.struct("rows", "part"))["part"].alias("largest"), F.count("*").alias("parts"))
     placed = checkpointed(placed.join(largest.where("parts > 1"), "value"))
-    others = placed.select("value", F.col("class").alias("other"), F.col("part").alias("other_part"))
-    apart = placed.where("part != largest").join(others, "value").where("part != other_part")
-    more = similar_pairs(apart.select(*ordered).distinct(), classes, documents, shingle_words)
+    apart = placed.where("part != largest").alias("own").join(placed.alias("other"), "value").where("own.part != other.part")
+    apart = apart.where(can_be_similar("own", "other")).select(F.col("own.class").alias("x"), F.col("other.class").alias("y"))
+    more = similar_pairs(apart, sets)
 
     roots = connected_components(links.union(more)).toDF("class", "root")
     rooted = classes.select("class", "digest", "member.doc_id").join(roots, "class", "left")

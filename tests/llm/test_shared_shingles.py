@@ -2,6 +2,7 @@
 
 import random
 
+from macropanel.llm import shared_shingles
 from macropanel.llm.shared_shingles import document_components
 
 
@@ -43,3 +44,21 @@ def test_components_equal_a_comparison_of_all_pairs(spark, documents):
 
 def test_no_documents(spark, documents):
     assert document_components(documents([])).count() == 0
+
+
+def test_copies_edited_in_different_places_are_not_paired(spark, documents, monkeypatch):
+    random.seed(5)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(0, " ".join(base))]
+    for copy in range(1, 60):
+        places = random.sample(range(4, 196, 5), 9)
+        rows.append((copy, " ".join(f"own{copy}x{i}" if i in places else word for i, word in enumerate(base))))
+    compared, similar_pairs = [], shared_shingles.similar_pairs
+
+    def counted(pairs, *rest):
+        compared.append(pairs.select("x", "y").distinct().count())
+        return similar_pairs(pairs, *rest)
+
+    monkeypatch.setattr(shared_shingles, "similar_pairs", counted)
+    assert document_components(documents(rows)).where("doc_id = component_id").count() == 60
+    assert sum(compared) <= 3 * len(rows)
