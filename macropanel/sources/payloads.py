@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +26,9 @@ RECORD_SCHEMA = "struct<date:string,value:string>"
 
 LANDED_TABLE = "api_payloads"
 
+#: Answers that a fetching task holds before it passes them on.
+ANSWERS_HELD = 128
+
 # A transport takes a request (the manifest row, as a dict with its "url") and returns
 # (http_status or None, body or None, error text or None).
 Transport = Callable[[dict], tuple]
@@ -105,26 +108,30 @@ def fetch_payloads(
     """
     requests = manifest.repartition(partitions) if partitions else manifest
 
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = transport_factory()
 
         def timed(request: dict) -> tuple:
             result = get(request)
-            return fetched_at or datetime.now(timezone.utc), result
+            return fetched_at or datetime.now(timezone.utc), *result
 
         with ThreadPoolExecutor(max_workers=threads_per_task) as pool:
             for batch in batches:
-                answered = list(pool.map(timed, batch.to_dict("records")))
-                results = [r for _, r in answered]
-                out = batch[["entity", "code"]].copy()
-                out["request_url"] = batch["url"]
-                out["fetched_at"] = pd.to_datetime([t for t, _ in answered], utc=True)
-                out["http_status"] = pd.array([r[0] for r in results], dtype="Int32")
-                out["body"] = [r[1] for r in results]
-                out["error"] = [r[2] for r in results]
-                yield out
-
-    landed = requests.mapInPandas(fetch, FETCH_SCHEMA)
+                for first in range(0, len(batch), ANSWERS_HELD):
+                    some = batch.slice(first, ANSWERS_HELD)
+                    times, statuses, bodies, errors = zip(*pool.map(timed, some.to_pylist()), strict=True)
+                    answers = {
+                        "entity": some["entity"],
+                        "code": some["code"],
+                        "request_url": some["url"],
+                        "fetched_at": pa.array(times, pa.timestamp("us", "UTC")),
+                        "http_status": pa.array(statuses, pa.int32()),
+                        "body": pa.array(bodies, pa.string()),
+                        "error": pa.array(errors, pa.string()),
+                    }
+                    yield pa.RecordBatch.from_pydict(answers)
+
+    landed = requests.mapInArrow(fetch, FETCH_SCHEMA)
     payload_id = F.xxhash64("entity", "code", "request_url", "fetched_at")
     return landed.withColumn("payload_id", payload_id).select(*C.PAYLOADS_SCHEMA.fieldNames())
 
