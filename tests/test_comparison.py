@@ -1,6 +1,7 @@
 """Peers and the vulnerability index against comparisons of everyone with everyone."""
 
 import numpy as np
+import pandas as pd
 from oracle import duckdb_rows
 
 from macropanel import jobs
@@ -39,6 +40,20 @@ def test_index_finds_most_peers(spark, scratch):
     assert good / len(peers) >= 0.9
 
 
+def test_only_the_nearest_of_a_cell_are_passed_on():
+    points = np.random.default_rng(5).normal(size=(300, 8))
+    rows = pd.DataFrame({"entity": [f"E{i:03d}" for i in range(300)], "profile": list(points), "cell": 0, "part": 0})
+    both = pd.concat([rows.assign(seeks=False), rows.assign(seeks=True)])
+    batches = [both.iloc[:170], both.iloc[170:420], both.iloc[420:]]  # batches end anywhere
+    found = pd.concat(CMP.nearest_members(iter(batches), 5))
+    assert len(found) == 5 * 300
+    far = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    for entity, peers in found.groupby("entity"):
+        i = int(entity[1:])
+        want = [j for j in np.argsort(far[i]) if j != i][:5]
+        assert peers["peer"].tolist() == [f"E{j:03d}" for j in want]
+
+
 def test_few_entities_have_few_peers(spark):
     three = spark.createDataFrame([(name, [float(n)] * 8) for n, name in enumerate("abd")], PROFILE_SCHEMA)
     assert CMP.peer_economies(three).count() == 6
