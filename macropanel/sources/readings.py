@@ -58,15 +58,22 @@ def classify_readings(
     economies: DataFrame,
     start: int = C.WINDOW_START,
     end: int = C.WINDOW_END,
+    spread: int = 1,
 ) -> DataFrame:
     """Add ``indicator`` (catalog name of the normalised code) and ``reason`` (null when valid).
 
     Reasons, first that applies: unknown code, unknown entity, missing value
     (null or NaN), year outside the window. Entities are checked against the
-    feed's own set of unknown entities (:func:`unknown_entities`).
+    feed's own set of unknown entities (:func:`unknown_entities`). If that set is too
+    large to broadcast, one entity's readings meet in one task; ``spread`` deals them to so many.
     """
     indicator = code_to_indicator(catalog)[normalise_code("code")]
-    flagged = readings.withColumn("indicator", indicator).join(unknown_entities(readings, economies), "entity", "left")
+    unknown, keys = unknown_entities(readings, economies), ["entity"]
+    if spread > 1:
+        readings = readings.withColumn("_share", F.pmod(F.xxhash64("reading_id"), F.lit(spread)).cast("int"))
+        unknown = unknown.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+        keys.append("_share")
+    flagged = readings.withColumn("indicator", indicator).join(unknown, keys, "left").drop("_share")
     entity_unknown = F.col("entity").isNull() | F.coalesce(F.col("_unknown"), F.lit(False))
     reason = F.when(F.col("indicator").isNotNull() & entity_unknown, C.READING_REASONS[1]).otherwise(
         row_reason(F.col("indicator"), F.col("value"), F.col("year"), start, end)

@@ -34,6 +34,9 @@ LATEST_SCHEMA = T.StructType(
 )
 LATEST_KEYS = ["entity", "indicator", "year"]
 
+#: Tasks that check the readings of one entity in a micro-batch, where Spark doesn't split skewed joins.
+ENTITY_SPREAD = 32
+
 DAILY_SCHEMA = T.StructType(
     [
         T.StructField("day", T.DateType()),
@@ -95,14 +98,15 @@ def start_latest_readings(
     ).start()
 
     def invalid(batch: DataFrame) -> DataFrame:
-        classified = R.classify_readings(batch, catalog, economies)
+        classified = R.classify_readings(batch, catalog, economies, spread=ENTITY_SPREAD)
         other = R.row_reason(F.col("indicator"), F.col("value"), F.col("year"))
         return classified.where(F.col("reason").isNotNull()).select(
             "reading_id", "entity", "code", "year", "reason", other.alias("other_reason")
         )
 
+    checked = feed.select("reading_id", "entity", "code", "year", "value").dropDuplicates(["reading_id"])
     q_bad = _trigger(
-        once.writeStream.outputMode("append")
+        checked.writeStream.outputMode("append")
         .option("checkpointLocation", f"{checkpoint}/quarantine")
         .foreachBatch(batch_writer(f"{sink}/quarantine", invalid)),
         available_now,

@@ -192,3 +192,18 @@ def test_compaction_removes_what_it_replaces_and_may_stop_halfway(spark, monkeyp
     assert current() == [("a", 2), ("b", 5), ("c", 1)] and left() == 1
     assert CL.compact(spark, path, SR.DAILY_SCHEMA, SR.DAILY_KEYS) == 2
     assert current() == [("a", 2), ("b", 5), ("c", 1)] and left() == 0
+
+
+def test_readings_of_one_entity_are_checked_by_many_tasks(spark):
+    rows = spark.range(4000).selectExpr("id reading_id", "'AAA' entity", "'none' code", "2001 year", "1.0D value")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        classified = R.classify_readings(rows, CATALOG, _economies(spark), spread=SR.ENTITY_SPREAD)
+        counts = [r["count"] for r in classified.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(counts) == 4000 and max(counts) < 2000
